@@ -91,7 +91,7 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
                .agg(F.count(F.lit(1)).alias("_k"), F.max("_d").alias("_dk"),
                     F.avg("_nv").alias("_mean")))
         state = (unsettled.join(top, keys + ["_id"], "left")
-                 .withColumn("_done", ((F.col("_k") == k) & (F.col("_dk") <= h))
+                 .withColumn("_done", F.coalesce((F.col("_k") == k) & (F.col("_dk") <= h), F.lit(False))
                              | (F.col("_ext") <= h))
                  .checkpoint())
         results.append(state.where(F.col("_done") & F.col("_k").isNotNull())
