@@ -154,7 +154,7 @@ def postal_code_central_commune(postal_codes: DataFrame, commune_ref: DataFrame,
     dist = F.round(F.sqrt(F.pow(F.col("latitude") - F.col("clat"), 2)
                           + F.pow(F.col("longitude") - F.col("clon"), 2)), 9)
     best = (rows.select("code_postal", "code_commune", "nom_commune", "code_departement",
-                        "population").distinct()
+                        "population", "latitude", "longitude").distinct()
             .join(centre, "code_postal")
             .groupBy("code_postal")
             .agg(F.min(F.struct(dist.alias("d"), F.col("population").isNull().alias("pn"),
