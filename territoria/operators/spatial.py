@@ -28,7 +28,7 @@ from territoria.functions.geo import (boundary_distance_sql, contains_point_sql,
 def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str],
                            x_col: str, y_col: str, value_col: str, k: int,
                            out_col: str, initial_cell: float | None = None,
-                           max_rounds: int = 64) -> DataFrame:
+                           growth: float = 4.0, max_rounds: int = 64) -> DataFrame:
     """Mean of `value_col` over the k nearest other points of the same group.
 
     Distance is planar; equal distances go to the smaller id.  A NULL value takes
@@ -38,7 +38,7 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
     Each point is searched in the 3 x 3 block of grid cells around it.  Once
     its k-th distance is at most the cell side, no point outside the block can
     be closer, so the answer is exact; the others go to the next round with a
-    cell side twice as large, until the block covers their group's extent.
+    cell side `growth` times larger, until the block covers their group's extent.
     Dense areas settle in the first rounds with small blocks, sparse ones
     later.  Only the k + 1 lowest ids of a position can be anybody's
     neighbour, so stacks of points at one position (flats of one building)
@@ -60,7 +60,7 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
                            F.lit(None).cast("double").alias(out_col)).schema)
     if initial_cell is None:
         spacing = math.sqrt(max(stats["area"] or 0.0, 0.0) / max(stats["n"], 1))
-        initial_cell = spacing / 4 if spacing > 0 else 1.0
+        initial_cell = spacing / 2 if spacing > 0 else 1.0
     by_position = Window.partitionBy(*keys, "_x", "_y").orderBy("_id")
     candidates = (pts.withColumn("_r", F.row_number().over(by_position))
                   .where(F.col("_r") <= k + 1).drop("_r"))
@@ -99,7 +99,7 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
         unsettled = state.where(~F.col("_done")).select(*keys, "_id", "_x", "_y", "_ext")
         if unsettled.isEmpty():
             break
-        h *= 2
+        h *= growth
     else:
         raise RuntimeError("nearest_neighbour_mean did not converge; raise max_rounds")
     out = results[0]
