@@ -198,6 +198,27 @@ def theme_tables(wide: DataFrame, totals: DataFrame, dictionary: Dictionary, are
     return tables
 
 
+def publish_theme_views(decoded: DataFrame, dictionary: Dictionary, suffix: str = "_renomee") -> list[str]:
+    """Register one temporary view per theme over the decoded dwellings: the
+    area keys, occupancy, weight and that theme's decoded variables."""
+    names = []
+    for theme in sorted({t for t, _, _ in dictionary.cells}):
+        columns = [c for c in dictionary.columns
+                   if dictionary.variable_of.get(c) and dictionary.theme_of[dictionary.variable_of[c]] == theme]
+        decoded.select("code_commune_insee", "catl", "code_iris", *columns, "poids_du_logement") \
+            .createOrReplaceTempView(f"{theme}{suffix}")
+        names.append(f"{theme}{suffix}")
+    return names
+
+
+def department_wide(commune_wide: DataFrame, commune_totals: DataFrame, dictionary: Dictionary,
+                    commune_ref: DataFrame) -> DataFrame:
+    """Commune cells and totals summed up to departments (communes without one drop out)."""
+    cells = [f"c{i}" for i in range(len(dictionary.cells))]
+    base = commune_wide.join(commune_totals, "code_commune_insee", "full_outer")
+    return department_rollup(base, commune_ref, "code_commune_insee", [], cells + TOTAL_COLUMNS)
+
+
 def label_totals(dwellings: DataFrame, dictionary: Dictionary) -> DataFrame:
     """(commune, variable, label, weight) with exact decimal weights summed, then
     rounded half away from zero; only combinations with a matching dwelling."""
@@ -262,7 +283,9 @@ def run_check_dictionary_code_conflicts(spark: SparkSession, raw_dir: str) -> Da
 
 
 def run_census_dwellings_decoded(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return load_decoded(spark, raw_dir)[0]
+    decoded, dictionary = load_decoded(spark, raw_dir)
+    publish_theme_views(decoded, dictionary)
+    return decoded
 
 
 def run_census_occupancy_totals(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -261,8 +261,11 @@ def run_iris_reference(spark: SparkSession, raw_dir: str) -> DataFrame:
     return iris_reference(read_raw(spark, raw_dir, "boundaries"), load_commune_reference(spark, raw_dir))
 
 
-def run_postal_code_communes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return postal_code_communes(read_raw(spark, raw_dir, "postal_codes"))
+def run_postal_code_communes(spark: SparkSession, raw_dir: str, view: str | None = "postal_code_communes") -> DataFrame:
+    bridge = postal_code_communes(read_raw(spark, raw_dir, "postal_codes"))
+    if view:
+        bridge.createOrReplaceTempView(view)
+    return bridge
 
 
 def run_postal_code_departments(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -183,19 +183,41 @@ class Builder:
     def tourism_places_clean(self):
         return places.tourism_places_clean(self.raw("tourism_places")), None
 
-    def wide_census_tables(self) -> None:
-        """One wide table per theme and level, beside the long forms."""
+    def _write_once(self, df: DataFrame, *parts: str) -> None:
+        path = os.path.join(self.out_dir, *parts)
+        if not is_complete(self.spark, path):
+            write_table(df, path)
+
+    def wide_tables(self) -> None:
+        """Wide forms beside the long ones: one census table per theme and level
+        (communes, IRIS, departments), and the health and hiring pivots."""
         decoded, dictionary = self.table("census_dwellings_decoded"), self.dictionary()
         occupancy = self.table("census_occupancy_totals")
-        levels = [("communes", "code_commune_insee", "commune", self.table("commune_reference"), "code_commune"),
-                  ("iris", "code_iris", "iris", self.table("iris_reference"), "code_iris_2024")]
-        for suffix, area, level, dim, dim_key in levels:
-            wide = census.crosstab_wide(decoded, dictionary, area)
-            totals = occupancy.where(F.col("level") == level).withColumnRenamed("area_code", area)
+        ref = self.table("commune_reference")
+        commune_wide = census.crosstab_wide(decoded, dictionary, "code_commune_insee")
+        commune_totals = (occupancy.where(F.col("level") == "commune")
+                          .withColumnRenamed("area_code", "code_commune_insee").drop("level"))
+        levels = [("communes", "code_commune_insee", commune_wide, commune_totals, ref, "code_commune"),
+                  ("iris", "code_iris", census.crosstab_wide(decoded, dictionary, "code_iris"),
+                   occupancy.where(F.col("level") == "iris").withColumnRenamed("area_code", "code_iris").drop("level"),
+                   self.table("iris_reference"), "code_iris_2024")]
+        dep = census.department_wide(commune_wide, commune_totals, dictionary, ref)
+        levels.append(("departements", "code_departement", dep.drop(*census.TOTAL_COLUMNS),
+                       dep.select("code_departement", *census.TOTAL_COLUMNS),
+                       self.table("department_reference"), "code_departement"))
+        for suffix, area, wide, totals, dim, dim_key in levels:
             for theme, df in census.theme_tables(wide, totals, dictionary, area, dim, dim_key).items():
-                path = os.path.join(self.out_dir, "themes", f"{theme}_{suffix}")
-                if not is_complete(self.spark, path):
-                    write_table(df, path)
+                self._write_once(df, "themes", f"{theme}_{suffix}")
+        health = self.table("health_workforce_by_department")
+        professions = labour.discovered_values(health, "profession_sante")
+        self._write_once(labour.pivot_wide(health, ["departement", "annee", "nom_departement", "code_region",
+                                                    "nom_region"], "profession_sante", professions,
+                                           {"effectif": ""}), "wide", "health_workforce_by_department")
+        hiring = self.table("hiring_needs_by_department")
+        families = labour.discovered_values(hiring, "libelle_famille_metier")
+        self._write_once(labour.pivot_wide(hiring, ["code_departement", "nom_departement", "code_region",
+                                                    "nom_region"], "libelle_famille_metier", families,
+                                           labour.HIRING_PREFIXES), "wide", "hiring_needs_by_department")
 
     def build(self, names: list[str] | None = None) -> DataFrame:
         rows = []
@@ -212,7 +234,7 @@ def build_all_tables(spark: SparkSession, raw_dir: str, out_dir: str, wide_table
     builder = Builder(spark, raw_dir, out_dir)
     report = builder.build()
     if wide_tables:
-        builder.wide_census_tables()
+        builder.wide_tables()
     return report
 
 
