@@ -42,13 +42,15 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
     Dense areas settle in the first rounds with small blocks, sparse ones
     later.  Only the k + 1 lowest ids of a position can be anybody's
     neighbour, so stacks of points at one position (flats of one building)
-    are cut to that size before any join.  Each round's unsettled points are
-    checkpointed to the shared checkpoint folder.
+    are cut to that size before any join.  The input points, the candidates
+    and each round's state are checkpointed to the shared checkpoint folder,
+    so the input is computed once and lineage stays short.
     """
     keys = list(group_cols)
     pts = (points.where(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
            .select(*keys, F.col(id_col).alias("_id"), F.col(x_col).cast("double").alias("_x"),
-                   F.col(y_col).cast("double").alias("_y"), F.col(value_col).alias("_v")))
+                   F.col(y_col).cast("double").alias("_y"), F.col(value_col).alias("_v"))
+           .checkpoint())
     extent = (pts.groupBy(*keys)
               .agg(F.greatest(F.max("_x") - F.min("_x"), F.max("_y") - F.min("_y")).alias("_ext"),
                    F.count(F.lit(1)).alias("_n")))
@@ -60,12 +62,15 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
                            F.lit(None).cast("double").alias(out_col)).schema)
     if initial_cell is None:
         spacing = math.sqrt(max(stats["area"] or 0.0, 0.0) / max(stats["n"], 1))
-        initial_cell = spacing / 2 if spacing > 0 else 1.0
+        # An eighth of the mean spacing: the first cells shrink as the data
+        # grows, so dense areas settle in small blocks and only sparse points
+        # go through the larger ones.
+        initial_cell = spacing / 8 if spacing > 0 else 1.0
     by_position = Window.partitionBy(*keys, "_x", "_y").orderBy("_id")
     candidates = (pts.withColumn("_r", F.row_number().over(by_position))
                   .where(F.col("_r") <= k + 1).drop("_r"))
     candidates = candidates.checkpoint()
-    unsettled = pts.join(F.broadcast(extent.select(*keys, "_ext")), keys).checkpoint()
+    unsettled = pts.join(extent.select(*keys, "_ext"), keys)
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1)])
     results = []
