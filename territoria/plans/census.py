@@ -165,6 +165,16 @@ def _column_of(dictionary: Dictionary, var: str) -> str:
     return next(c for c, v in dictionary.variable_of.items() if v == var)
 
 
+def _label_rows(decoded: DataFrame, dictionary: Dictionary, area_col: str, weight: str) -> DataFrame:
+    """(area, variable, label, weight) per dwelling and decoded variable; NULL labels dropped."""
+    cells = F.array(*[F.struct(F.lit(dictionary.variable_of[c]).alias("variable"), F.col(c).alias("label"))
+                      for c in dictionary.columns if dictionary.variable_of.get(c)])
+    return (decoded.where(F.col(area_col).isNotNull())
+            .select(area_col, F.col(weight).alias("_w"), F.explode(cells).alias("_c"))
+            .select(area_col, "_c.variable", "_c.label", "_w")
+            .where(F.col("label").isNotNull()))
+
+
 def crosstab_long(wide: DataFrame, dictionary: Dictionary, area_col: str) -> DataFrame:
     """Long form (area, theme, variable, label, weight) of a wide cross-tab,
     keeping the cells that are not NULL."""
@@ -176,6 +186,12 @@ def crosstab_long(wide: DataFrame, dictionary: Dictionary, area_col: str) -> Dat
             .where(F.col("weight").isNotNull()))
 
 
+def crosstab(decoded: DataFrame, dictionary: Dictionary, area_col: str) -> DataFrame:
+    """Long-form weighted cross-tab (area, theme, variable, label, weight):
+    one conditional-sum aggregate over the dwellings, then unpivoted."""
+    return crosstab_long(crosstab_wide(decoded, dictionary, area_col), dictionary, area_col)
+
+
 def theme_tables(wide: DataFrame, totals: DataFrame, dictionary: Dictionary, area_col: str,
                  dimension: DataFrame, dimension_key: str) -> dict[str, DataFrame]:
     """One wide table per theme: occupancy totals, one column per label, then
@@ -225,14 +241,9 @@ def label_totals(dwellings: DataFrame, dictionary: Dictionary) -> DataFrame:
     decoded = dwellings.select(
         _area_keys()[0], *[dictionary.decode(c).alias(c) for c in dictionary.columns],
         F.col("ipondl").cast("decimal(38,18)").alias("_w"))
-    wide = crosstab_wide(decoded, dictionary, "code_commune_insee", weight="_w", zero_fill=False)
-    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.lit(lbl).alias("label"),
-                               F.col(f"c{i}").alias("w"))
-                      for i, (_, v, lbl) in enumerate(dictionary.cells)])
-    return (wide.select("code_commune_insee", F.explode(cells).alias("_c"))
-            .where(F.col("_c.w").isNotNull())
-            .select("code_commune_insee", "_c.variable", "_c.label",
-                    F.round(F.col("_c.w"), 0).cast("bigint").alias("weight")))
+    return (_label_rows(decoded, dictionary, "code_commune_insee", "_w")
+            .groupBy("code_commune_insee", "variable", "label")
+            .agg(F.round(F.sum("_w"), 0).cast("bigint").alias("weight")))
 
 
 def vacancy_rates(occupancy: DataFrame, admin_units: DataFrame) -> DataFrame:
@@ -294,13 +305,12 @@ def run_census_occupancy_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_census_crosstab_communes(spark: SparkSession, raw_dir: str) -> DataFrame:
     decoded, dictionary = load_decoded(spark, raw_dir)
-    area = "code_commune_insee"
-    return crosstab_long(crosstab_wide(decoded, dictionary, area), dictionary, area)
+    return crosstab(decoded, dictionary, "code_commune_insee")
 
 
 def run_census_crosstab_iris(spark: SparkSession, raw_dir: str) -> DataFrame:
     decoded, dictionary = load_decoded(spark, raw_dir)
-    return crosstab_long(crosstab_wide(decoded, dictionary, "code_iris"), dictionary, "code_iris")
+    return crosstab(decoded, dictionary, "code_iris")
 
 
 def run_census_crosstab_departements(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -158,8 +158,7 @@ class Builder:
         return census.census_occupancy(self.table("census_dwellings_decoded"), self.table("commune_reference")), None
 
     def _crosstab(self, area):
-        return census.crosstab_long(census.crosstab_wide(self.table("census_dwellings_decoded"),
-                                                         self.dictionary(), area), self.dictionary(), area)
+        return census.crosstab(self.table("census_dwellings_decoded"), self.dictionary(), area)
 
     def census_crosstab_communes(self):
         return self._crosstab("code_commune_insee"), None
