@@ -39,7 +39,7 @@ def test_decode_and_totals(spark):
     long = {(r["code_commune_insee"], r["label"]): r["weight"]
             for r in census.crosstab(decoded, d, "code_commune_insee").collect()}
     wide = census.crosstab_wide(decoded, d, "code_commune_insee").where("code_commune_insee = '75101'").first()
-    assert [wide[f"c{i}"] for i, (_, v, _) in enumerate(d.cells) if v == "VOIT"] == [3, 1, 0]
+    assert [wide[f"c{i}"] for i, (_, v, _) in enumerate(d.cells) if v == "VOIT"] == [3, 0, 1]
     assert {k: v for k, v in long.items() if k[0] == "75101" and k[1] in ("none", "one", "several")} == {
         ("75101", "none"): 3, ("75101", "one"): 0, ("75101", "several"): 1}
     assert not [k for k in long if k[0] == "01001"]
