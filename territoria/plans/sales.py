@@ -105,7 +105,7 @@ def sale_price_knn_mean(sales: DataFrame, k: int = KNN_K) -> DataFrame:
 
 def property_sales_enriched(sales: DataFrame, knn: DataFrame) -> DataFrame:
     """The per-sale table with the neighbour mean price per m² (NULL without one)."""
-    return sales.join(knn, ["id_mutation", "millesime"], "left")
+    return sales.join(knn, ["id_mutation", "millesime"], "left").select(*SALES_COLUMNS, knn.columns[-1])
 
 
 def mutation_price_conflicts(mutations: DataFrame) -> DataFrame:
