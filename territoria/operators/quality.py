@@ -24,7 +24,7 @@ def missing_values(df: DataFrame, table_name: str, columns: list[str]) -> DataFr
     """Per required column: rows where it is NULL, empty or blank, and all rows."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in columns:
-        blank = F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        blank = F.col(c).isNull() | F.col(c).rlike(r"^\s*$")
         aggs.append(F.sum(F.when(blank, 1).otherwise(0)).alias(f"m_{c}"))
     counts = df.agg(*aggs)
     rows = [counts.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
