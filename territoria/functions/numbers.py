@@ -45,3 +45,9 @@ def exact_decimal(col: Column | str, precision: int = 38, scale: int = 18) -> Co
 def round_half_away(col: Column) -> Column:
     """Round an exact decimal half away from zero and return a bigint."""
     return F.round(col, 0).cast("bigint")
+
+
+def decimal_text(col: Column | str, to: str = "double") -> Column:
+    """Number text with a decimal point or a decimal comma; unreadable text gives NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, ",", ".").try_cast(to)

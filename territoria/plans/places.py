@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from territoria.functions.codes import pad_code, postal_department
 from territoria.functions.geo import WGS84, make_point
+from territoria.functions.numbers import decimal_text
 from territoria.functions.text import split_part_or_null, uri_tags
 from territoria.sources.raw import read_raw
 
@@ -21,8 +22,8 @@ PLACE_COLUMNS = ["uri_id_du_poi", "nom", "categories", "geopoint", "adresse_post
 
 def tourism_places_clean(places: DataFrame) -> DataFrame:
     """Category tags, point, postal code and town, typed update date."""
-    lon = F.expr("try_cast(longitude AS DOUBLE)")
-    lat = F.expr("try_cast(latitude AS DOUBLE)")
+    lon = decimal_text("longitude")
+    lat = decimal_text("latitude")
     return places.select(
         "uri_id_du_poi", F.col("nom_du_poi").alias("nom"),
         uri_tags("categories_de_poi").alias("categories"),

@@ -19,6 +19,7 @@ from pyspark.sql.types import DecimalType
 
 from territoria.functions.codes import pad_code
 from territoria.functions.geo import WGS84, make_point
+from territoria.functions.numbers import decimal_text
 from territoria.operators.quality import compare_tables
 from territoria.operators.spatial import nearest_neighbour_mean
 from territoria.plans.geography import HIERARCHY, commune_lookup, load_commune_reference
@@ -49,12 +50,12 @@ def reduce_sales(mutations: DataFrame) -> DataFrame:
     """
     rows = mutations.where(F.col("id_mutation").isNotNull()).select(
         "millesime", "id_mutation", "nature_mutation", "type_local",
-        F.expr("try_cast(valeur_fonciere AS DOUBLE)").alias("valeur"),
-        F.expr(f"try_cast(surface_reelle_bati AS {_SUM_TYPE.simpleString()})").alias("surface"),
-        F.expr(f"try_cast(nombre_pieces_principales AS {_SUM_TYPE.simpleString()})").alias("pieces"),
+        decimal_text("valeur_fonciere").alias("valeur"),
+        decimal_text("surface_reelle_bati", _SUM_TYPE).alias("surface"),
+        decimal_text("nombre_pieces_principales", _SUM_TYPE).alias("pieces"),
         "code_commune", pad_code("code_postal", 5).alias("code_postal"),
-        F.expr("try_cast(longitude AS DOUBLE)").alias("lon"),
-        F.expr("try_cast(latitude AS DOUBLE)").alias("lat"))
+        decimal_text("longitude").alias("lon"),
+        decimal_text("latitude").alias("lat"))
     type_rank = (F.when(F.col("type_local") == "Maison", 0)
                  .when(F.col("type_local") == "Appartement", 1).otherwise(2))
     main = F.struct(
@@ -111,7 +112,7 @@ def property_sales_enriched(sales: DataFrame, knn: DataFrame) -> DataFrame:
 def mutation_price_conflicts(mutations: DataFrame) -> DataFrame:
     """Transactions whose rows disagree on the price, compared as numbers."""
     return (mutations.groupBy(*SALE_KEY)
-            .agg(F.countDistinct(F.expr("try_cast(valeur_fonciere AS DECIMAL(38, 10))")).alias("n_prices"))
+            .agg(F.countDistinct(decimal_text("valeur_fonciere", DecimalType(38, 10))).alias("n_prices"))
             .where(F.col("n_prices") > 1))
 
 

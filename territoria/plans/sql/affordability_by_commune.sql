@@ -18,12 +18,12 @@ hier AS (
     FROM named) WHERE rn = 1),
 rows_ AS (
   SELECT millesime, id_mutation, nature_mutation, type_local,
-         TRY_CAST(valeur_fonciere AS DOUBLE) AS v,
-         TRY_CAST(surface_reelle_bati AS DECIMAL(38,2)) AS s,
-         TRY_CAST(nombre_pieces_principales AS DECIMAL(38,2)) AS p,
+         TRY_CAST(replace(valeur_fonciere, ',', '.') AS DOUBLE) AS v,
+         TRY_CAST(replace(surface_reelle_bati, ',', '.') AS DECIMAL(38,2)) AS s,
+         TRY_CAST(replace(nombre_pieces_principales, ',', '.') AS DECIMAL(38,2)) AS p,
          code_commune,
          CASE WHEN length(code_postal) >= 5 THEN code_postal ELSE lpad(code_postal, 5, '0') END AS cp,
-         TRY_CAST(longitude AS DOUBLE) AS x, TRY_CAST(latitude AS DOUBLE) AS y
+         TRY_CAST(replace(longitude, ',', '.') AS DOUBLE) AS x, TRY_CAST(replace(latitude, ',', '.') AS DOUBLE) AS y
   FROM property_mutations WHERE id_mutation IS NOT NULL),
 per_sale AS (
   SELECT millesime, id_mutation,

@@ -3,8 +3,8 @@ WITH places AS (
          CASE WHEN categories_de_poi IS NOT NULL THEN
            list_sort(list_distinct(list_transform(string_split(categories_de_poi, '|'), lambda p: regexp_replace(p, '^.*[/#]', ''))))
          END AS categories,
-         CASE WHEN TRY_CAST(longitude AS DOUBLE) IS NOT NULL AND TRY_CAST(latitude AS DOUBLE) IS NOT NULL
-              THEN {'x': TRY_CAST(longitude AS DOUBLE), 'y': TRY_CAST(latitude AS DOUBLE), 'srid': 4326} END AS geopoint,
+         CASE WHEN TRY_CAST(replace(longitude, ',', '.') AS DOUBLE) IS NOT NULL AND TRY_CAST(replace(latitude, ',', '.') AS DOUBLE) IS NOT NULL
+              THEN {'x': TRY_CAST(replace(longitude, ',', '.') AS DOUBLE), 'y': TRY_CAST(replace(latitude, ',', '.') AS DOUBLE), 'srid': 4326} END AS geopoint,
          adresse_postale,
          string_split(code_postal_et_commune, '#')[1] AS code_postal,
          string_split(code_postal_et_commune, '#')[2] AS commune,
