@@ -15,7 +15,7 @@ from territoria.functions.geo import LAMBERT93, lambert93_from_degrees, polygon_
 from territoria.operators.graph import connected_components
 from territoria.operators.spatial import (contains, dissolve, distance_to_outline, locate_points,
                                           shared_borders)
-from territoria.plans.geography import (load_commune_reference,
+from territoria.plans.geography import (commune_lookup, load_commune_reference,
                                         scot_membership)
 from territoria.plans.sales import property_sales
 from territoria.sources.raw import read_raw
@@ -30,14 +30,15 @@ def commune_outlines(boundaries: DataFrame, layers=("commune",)) -> DataFrame:
 
 
 def population_density(commune_ref: DataFrame) -> DataFrame:
-    per_code = (commune_ref.where(F.col("commune_contour").isNotNull())
+    """Population per km² of outline, each commune code once."""
+    outlined = (commune_ref.where(F.col("commune_contour").isNotNull())
                 .groupBy("code_commune")
-                .agg(F.min(F.struct("population", F.expr(polygon_area_sql("commune_contour")).alias("a")))
-                     .alias("_p")))
-    area = F.col("_p.a") / 1e6
-    return per_code.select("code_commune", F.col("_p.population").alias("population"),
-                           area.alias("area_km2"),
-                           F.when(area != 0, F.col("_p.population") / area).alias("density"))
+                .agg(F.min(F.expr(polygon_area_sql("commune_contour"))).alias("_a")))
+    people = commune_lookup(commune_ref).select("code_commune", "population")
+    area = F.col("_a") / 1e6
+    return outlined.join(people, "code_commune").select(
+        "code_commune", "population", area.alias("area_km2"),
+        F.when(area != 0, F.col("population") / area).alias("density"))
 
 
 def department_outlines(communes: DataFrame, commune_ref: DataFrame) -> DataFrame:

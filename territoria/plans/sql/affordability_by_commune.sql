@@ -14,7 +14,9 @@ hier AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT code_commune, nom_commune, code_arrondissement, code_departement, code_region,
            nom_arrondissement, nom_departement, nom_region, population,
-           row_number() OVER (PARTITION BY code_commune ORDER BY nom_commune) AS rn
+           row_number() OVER (PARTITION BY code_commune ORDER BY nom_commune NULLS FIRST, code_arrondissement NULLS FIRST,
+                                              code_departement NULLS FIRST, code_region NULLS FIRST, nom_arrondissement NULLS FIRST,
+                                              nom_departement NULLS FIRST, nom_region NULLS FIRST, population NULLS FIRST) AS rn
     FROM named) WHERE rn = 1),
 rows_ AS (
   SELECT millesime, id_mutation, nature_mutation, type_local,
