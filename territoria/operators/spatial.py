@@ -25,6 +25,23 @@ from territoria.functions.geo import (boundary_distance_sql, contains_point_sql,
 # k nearest neighbours
 
 
+def grid_pairs(queries: DataFrame, candidates: DataFrame, keys: list[str], h: float) -> DataFrame:
+    """(query, candidate, distance) for every candidate in the 3 x 3 block of
+    cells of side `h` around each query point: an equi-join on (group, cell)."""
+    offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
+                        for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    cand = candidates.select(*keys, F.col("_id").alias("_nid"), F.col("_x").alias("_nx"),
+                             F.col("_y").alias("_ny"), F.col("_v").alias("_nv"),
+                             F.floor(F.col("_x") / h).alias("_cx"), F.floor(F.col("_y") / h).alias("_cy"))
+    query = (queries.select(*keys, "_id", "_x", "_y", "_ext", F.explode(offsets).alias("_o"))
+             .select(*keys, "_id", "_x", "_y", "_ext",
+                     (F.floor(F.col("_x") / h) + F.col("_o.dx")).alias("_cx"),
+                     (F.floor(F.col("_y") / h) + F.col("_o.dy")).alias("_cy")))
+    return (query.join(cand, keys + ["_cx", "_cy"])
+            .where(F.col("_nid") != F.col("_id"))
+            .withColumn("_d", F.sqrt(F.pow(F.col("_nx") - F.col("_x"), 2) + F.pow(F.col("_ny") - F.col("_y"), 2))))
+
+
 def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str],
                            x_col: str, y_col: str, value_col: str, k: int,
                            out_col: str, initial_cell: float | None = None,
@@ -71,24 +88,10 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
                   .where(F.col("_r") <= k + 1).drop("_r"))
     candidates = candidates.checkpoint()
     unsettled = pts.join(extent.select(*keys, "_ext"), keys)
-    offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1)])
     results = []
     h = float(initial_cell)
     for _ in range(max_rounds):
-        cand = candidates.select(*keys, F.col("_id").alias("_nid"), F.col("_x").alias("_nx"),
-                                 F.col("_y").alias("_ny"), F.col("_v").alias("_nv"),
-                                 F.floor(F.col("_x") / h).alias("_cx"),
-                                 F.floor(F.col("_y") / h).alias("_cy"))
-        query = (unsettled.select(*keys, "_id", "_x", "_y", "_ext",
-                                  F.explode(offsets).alias("_o"))
-                 .select(*keys, "_id", "_x", "_y", "_ext",
-                         (F.floor(F.col("_x") / h) + F.col("_o.dx")).alias("_cx"),
-                         (F.floor(F.col("_y") / h) + F.col("_o.dy")).alias("_cy")))
-        pairs = (query.join(cand, keys + ["_cx", "_cy"])
-                 .where(F.col("_nid") != F.col("_id"))
-                 .withColumn("_d", F.sqrt(F.pow(F.col("_nx") - F.col("_x"), 2)
-                                          + F.pow(F.col("_ny") - F.col("_y"), 2))))
+        pairs = grid_pairs(unsettled, candidates, keys, h)
         nearest = Window.partitionBy(*keys, "_id").orderBy("_d", "_nid")
         top = (pairs.withColumn("_rank", F.row_number().over(nearest))
                .where(F.col("_rank") <= k)
