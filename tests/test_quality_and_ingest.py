@@ -189,3 +189,11 @@ def test_price_model_beats_department_median(spark, sf01, tmp_path):
     base_err = statistics.median(abs(r["base"] - r["prix_m2"]) / r["prix_m2"] for r in rows)
     assert model_err <= base_err
     assert os.path.isdir(str(tmp_path / "model" / "pipeline"))
+
+
+def test_command_line_check(spark, tmp_path, capsys):
+    from territoria.__main__ import main
+    from tests.conftest import DATA_DIR
+    assert main(["check", "--raw", os.path.join(DATA_DIR, "sf0.001"), "--keep", str(tmp_path / "q")]) == 0
+    assert "check_missing_keys" in capsys.readouterr().out
+    assert is_complete(spark, str(tmp_path / "q" / "check_missing_keys"))
