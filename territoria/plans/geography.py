@@ -49,15 +49,14 @@ def commune_reference(communes: DataFrame, admin_units: DataFrame,
                       postal_codes: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Current communes and municipal districts with parents, postal codes,
     population, one row per known position, and outline."""
-    current = (communes.where(F.col("type").isin(*CURRENT_TYPES))
+    current = (communes.where(F.col("type").isin(*CURRENT_TYPES)).distinct()
                .select(pad_code("code", 5).alias("code_commune"),
                        F.col("nom").alias("nom_commune"),
                        F.col("arrondissement").alias("code_arrondissement"),
                        F.col("departement").alias("code_departement"),
                        F.col("region").alias("code_region"),
                        "codes_postaux", F.col("population").cast("bigint").alias("population"),
-                       F.col("zone").alias("code_zone"))
-               .distinct())
+                       F.col("zone").alias("code_zone")))
     named = current
     for level, code_col, name_col in (("arrondissement", "code_arrondissement", "nom_arrondissement"),
                                       ("departement", "code_departement", "nom_departement"),

@@ -53,7 +53,17 @@ def pivot_long(df: DataFrame, keys: list[str], column: str, values: list[str],
 
 def pivot_wide(long: DataFrame, keys: list[str], column: str, values: list[str],
                measures: dict[str, str]) -> DataFrame:
-    """The wide table of a long pivot: one column per (prefix, value)."""
+    """The wide table of a long pivot: one column per (prefix, value).
+
+    Names keep their spaces and accents in full; two names equal up to case
+    would collide in Spark's case-insensitive resolution, so they are refused.
+    """
+    names = [f"{prefix}{v}" for v in values for prefix in measures.values()]
+    seen: dict[str, str] = {}
+    for name in names:
+        if name.lower() in seen and seen[name.lower()] != name:
+            raise ValueError(f"pivot columns {seen[name.lower()]!r} and {name!r} differ only by case")
+        seen[name.lower()] = name
     aggs = [F.max(F.when(F.col(column) == v, F.col(out))).alias(f"{prefix}{v}")
             for v in values for out, prefix in measures.items()]
     return long.groupBy(*keys).agg(*aggs)

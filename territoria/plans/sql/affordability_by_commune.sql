@@ -1,8 +1,8 @@
 WITH cur AS (
-  SELECT DISTINCT CASE WHEN length(code) >= 5 THEN code ELSE lpad(code, 5, '0') END AS code_commune,
+  SELECT CASE WHEN length(code) >= 5 THEN code ELSE lpad(code, 5, '0') END AS code_commune,
          nom AS nom_commune, arrondissement AS code_arrondissement, departement AS code_departement,
          region AS code_region, codes_postaux, CAST(population AS BIGINT) AS population, zone AS code_zone
-  FROM communes WHERE type IN ('commune-actuelle', 'arrondissement-municipal')),
+  FROM (SELECT DISTINCT * FROM communes WHERE type IN ('commune-actuelle', 'arrondissement-municipal'))),
 names AS (SELECT level, code, min(nom) AS nom, min(region) AS region FROM admin_units GROUP BY level, code),
 named AS (
   SELECT c.*, a.nom AS nom_arrondissement, d.nom AS nom_departement, r.nom AS nom_region

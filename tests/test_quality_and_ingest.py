@@ -197,3 +197,12 @@ def test_command_line_check(spark, tmp_path, capsys):
     assert main(["check", "--raw", os.path.join(DATA_DIR, "sf0.001"), "--keep", str(tmp_path / "q")]) == 0
     assert "check_missing_keys" in capsys.readouterr().out
     assert is_complete(spark, str(tmp_path / "q" / "check_missing_keys"))
+
+
+def test_pivot_refuses_names_equal_up_to_case(spark):
+    from territoria.plans.labour import pivot_wide
+    long = spark.createDataFrame([("d", "Nurse", 1), ("d", "nurse", 2)], "dep string, job string, n bigint")
+    with pytest.raises(ValueError):
+        pivot_wide(long, ["dep"], "job", ["Nurse", "nurse"], {"n": "n - "})
+    wide = pivot_wide(long, ["dep"], "job", ["Nurse"], {"n": "n - "}).collect()[0]
+    assert wide["n - Nurse"] == 1
