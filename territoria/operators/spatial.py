@@ -308,24 +308,27 @@ def locate_points(points: DataFrame, px: str, py: str, polygons: DataFrame,
                   poly_key: str, geom_col: str, cell: float) -> DataFrame:
     """Join each point to the polygons containing it (even-odd rule).
 
-    Polygons are indexed by the grid cells their bounding box covers; a point
-    only meets the polygons of its own cell, and the exact ray test runs on
-    those candidates only.  Returns the point columns plus `poly_key`.
+    A light index holds (polygon, grid cell) for the cells each polygon's
+    bounding box covers; points meet candidate polygons through an equi-join
+    on their cell, and only then are the candidates joined to the polygon
+    geometry (once per polygon key) for the exact ray test.  Returns the
+    point columns plus `poly_key`.
     """
-    index = (polygons.select(poly_key, F.expr(polygon_edges_sql(geom_col)).alias("_edges"))
-             .withColumn("_xs", F.expr("transform(_edges, e -> e.ax)"))
-             .withColumn("_ys", F.expr("transform(_edges, e -> e.ay)"))
-             .select(poly_key, "_edges",
-                     F.floor(F.array_min("_xs") / cell).alias("_x0"), F.floor(F.array_max("_xs") / cell).alias("_x1"),
-                     F.floor(F.array_min("_ys") / cell).alias("_y0"), F.floor(F.array_max("_ys") / cell).alias("_y1"))
-             .withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
-             .withColumn("_cy", F.explode(F.sequence("_y0", "_y1")))
-             .select(poly_key, "_edges", "_cx", "_cy"))
-    located = (points.withColumn("_cx", F.floor(F.col(px) / cell))
-               .withColumn("_cy", F.floor(F.col(py) / cell))
-               .join(index, ["_cx", "_cy"])
-               .where(F.expr(contains_point_sql("_edges", px, py))))
-    return located.drop("_cx", "_cy", "_edges")
+    xs = F.expr(f"transform(flatten(flatten({geom_col}.parts)), v -> v.x)")
+    ys = F.expr(f"transform(flatten(flatten({geom_col}.parts)), v -> v.y)")
+    index = (polygons.select(poly_key,
+                             F.floor(F.array_min(xs) / cell).alias("_x0"), F.floor(F.array_max(xs) / cell).alias("_x1"),
+                             F.floor(F.array_min(ys) / cell).alias("_y0"), F.floor(F.array_max(ys) / cell).alias("_y1"))
+             .select(poly_key, F.explode(F.sequence("_x0", "_x1")).alias("_cx"), "_y0", "_y1")
+             .select(poly_key, "_cx", F.explode(F.sequence("_y0", "_y1")).alias("_cy")))
+    shapes = polygons.select(poly_key, F.expr(polygon_edges_sql(geom_col)).alias("_edges"))
+    candidates = (points.withColumn("_cx", F.floor(F.col(px) / cell))
+                  .withColumn("_cy", F.floor(F.col(py) / cell))
+                  .join(index, ["_cx", "_cy"])
+                  .drop("_cx", "_cy"))
+    return (candidates.join(shapes, poly_key)
+            .where(F.expr(contains_point_sql("_edges", px, py)))
+            .drop("_edges"))
 
 
 def distance_to_outline(px: str, py: str, geom_col: str):
