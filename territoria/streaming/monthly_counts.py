@@ -5,8 +5,8 @@ Late rows (dates years older than rows already seen) simply add to their
 month: nothing is dropped for lateness, so no watermark is used.  Each
 micro-batch writes its partial row counts and the (department, month, sale)
 keys it is first to see, both under its own batch id; re-running a batch
-rewrites the same folders.  Keys are stored partitioned by month, so the
-check against earlier batches reads only the months of the batch.
+rewrites the same folders.  Keys are stored partitioned by year, so the
+check against earlier batches reads only the years of the batch's months.
 """
 
 from __future__ import annotations
@@ -49,15 +49,16 @@ def make_batch_handler(state_dir: str):
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(counts_dir))
         keys = rows.where(F.col("id_mutation").isNotNull()).select(*KEYS).distinct()
+        keys = keys.withColumn("year", F.year("month"))
         if _exists(spark, keys_dir):
-            months = [r[0] for r in keys.select("month").distinct().collect()]
+            years = [r[0] for r in keys.select("year").distinct().collect()]
             seen = (spark.read.schema(_with_fields(keys.schema, batch_id=IntegerType())).parquet(keys_dir)
-                    .where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select(*KEYS))
+                    .where(F.col("year").isin(years) & (F.col("batch_id") < batch_id)).select(*KEYS))
             cond = [keys[k].eqNullSafe(seen[k]) for k in KEYS]
             keys = keys.join(seen, cond, "left_anti")
         (keys.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "batch_id").parquet(keys_dir))
+         .partitionBy("year", "batch_id").parquet(keys_dir))
 
     return handle
 
@@ -69,7 +70,7 @@ def monthly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     keys_dir = os.path.join(state_dir, "keys")
     if not _exists(spark, keys_dir):
         return counts.withColumn("n_sales", F.lit(0).cast("bigint"))
-    key_schema = "code_departement string, month date, millesime int, id_mutation string, batch_id int"
+    key_schema = "code_departement string, month date, millesime int, id_mutation string, year int, batch_id int"
     sales = (spark.read.schema(key_schema).parquet(keys_dir).groupBy("code_departement", "month")
              .agg(F.count(F.lit(1)).alias("n_sales")))
     cond = [counts["code_departement"].eqNullSafe(sales["code_departement"]), counts["month"] == sales["month"]]
