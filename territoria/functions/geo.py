@@ -151,7 +151,3 @@ def interior_point_sql(g: str) -> str:
 
 def area_col(g: str) -> Column:
     return F.expr(polygon_area_sql(g))
-
-
-def perimeter_col(g: str) -> Column:
-    return F.expr(polygon_perimeter_sql(g))

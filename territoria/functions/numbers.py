@@ -37,13 +37,8 @@ def is_digits(col: Column | str) -> Column:
     return F.coalesce(c.rlike("^[0-9]+$"), F.lit(False))
 
 
-def exact_decimal(col: Column | str, precision: int = 38, scale: int = 18) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(DecimalType(precision, scale))
-
-
 def round_half_away(col: Column) -> Column:
-    """Round an exact decimal half away from zero and return a bigint."""
+    """Round an exact decimal half away from zero (2.5 gives 3) and return a bigint."""
     return F.round(col, 0).cast("bigint")
 
 

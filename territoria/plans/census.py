@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from territoria.functions.codes import pad_code
 from territoria.functions.geo import polygon_area_sql
+from territoria.functions.numbers import round_half_away
 from territoria.plans.geography import (admin_names, commune_lookup, load_commune_reference)
 from territoria.sources.raw import read_raw
 
@@ -106,7 +107,7 @@ def decode_dwellings(dwellings: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dwellings.select(
         *_area_keys(),
         *[dictionary.decode(c).alias(c) for c in dictionary.columns],
-        F.round(F.col("ipondl").cast("decimal(38,18)"), 0).cast("bigint").alias("poids_du_logement"))
+        round_half_away(F.col("ipondl").cast("decimal(38,18)")).alias("poids_du_logement"))
 
 
 def occupancy_totals(decoded: DataFrame, area_col: str) -> DataFrame:
@@ -243,7 +244,7 @@ def label_totals(dwellings: DataFrame, dictionary: Dictionary) -> DataFrame:
         F.col("ipondl").cast("decimal(38,18)").alias("_w"))
     return (_label_rows(decoded, dictionary, "code_commune_insee", "_w")
             .groupBy("code_commune_insee", "variable", "label")
-            .agg(F.round(F.sum("_w"), 0).cast("bigint").alias("weight")))
+            .agg(round_half_away(F.sum("_w")).alias("weight")))
 
 
 def vacancy_rates(occupancy: DataFrame, admin_units: DataFrame) -> DataFrame:

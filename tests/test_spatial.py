@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from territoria.operators.graph import connected_components
-from territoria.operators.spatial import dissolve, locate_points, shared_borders
+from territoria.operators.spatial import dissolve, locate_points
 from territoria.plans import outlines
 from territoria.sources.raw import read_raw
 from tests import rows as R
