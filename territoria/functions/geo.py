@@ -147,7 +147,3 @@ def interior_point_sql(g: str) -> str:
             "named_struct('w', -1D, 'm', CAST(NULL AS DOUBLE)), (acc, s) -> IF(s.w > acc.w, s, acc)), NULL)")
     point = "IF(ip_span.m IS NULL, NULL, named_struct('x', ip_span.m, 'y', ip_y0))"
     return let_sql("ip_ys", ys, let_sql("ip_y0", y0, let_sql("ip_xs", xs, let_sql("ip_span", span, point))))
-
-
-def area_col(g: str) -> Column:
-    return F.expr(polygon_area_sql(g))

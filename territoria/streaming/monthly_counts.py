@@ -79,8 +79,22 @@ def monthly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
                     F.coalesce(sales["n_sales"], F.lit(0)).cast("bigint").alias("n_sales")))
 
 
+def start_monthly_counts_stream(spark: SparkSession, source_dir: str, schema, state_dir: str,
+                                processing_time: str = "1 minute", files_per_batch: int = 100):
+    """Keep the counts current as files arrive; returns the running query.
+
+    Read the counts at any time with :func:`monthly_counts`.
+    """
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(source_dir))
+    return (stream.writeStream.foreachBatch(make_batch_handler(state_dir))
+            .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+            .trigger(processingTime=processing_time).start())
+
+
 def run_monthly_counts_stream(spark: SparkSession, source_dir: str, schema, state_dir: str,
                               files_per_batch: int = 1) -> DataFrame:
+    """Process every file present in `source_dir` and return the counts."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     query = (stream.writeStream.foreachBatch(make_batch_handler(state_dir))

@@ -41,9 +41,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def current_sales(spark: SparkSession, changes_dir: str, schema) -> DataFrame:
-    """The per-sale table: the latest change of each sale, retractions removed."""
-    changes = spark.read.schema(schema).parquet(changes_dir)
+def current_sales(spark: SparkSession, changes_dir: str, schema=None) -> DataFrame:
+    """The per-sale table: the latest change of each sale, retractions removed.
+
+    `schema` (the change-log schema) is needed only while the log may still be
+    empty."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    changes = reader.parquet(changes_dir)
     latest = Window.partitionBy("id_mutation", "millesime").orderBy(F.desc("batch_id"))
     return (changes.withColumn("_r", F.row_number().over(latest))
             .where((F.col("_r") == 1) & ~F.col("deleted")).select(*SALES_COLUMNS))
@@ -76,6 +80,23 @@ def make_batch_handler(commune_ref: DataFrame, state_dir: str):
     return handle
 
 
+def _source(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source_dir))
+
+
+def start_sales_stream(spark: SparkSession, source_dir: str, schema, commune_ref: DataFrame,
+                       state_dir: str, processing_time: str = "1 minute", files_per_batch: int = 100):
+    """Keep the per-sale table current as files arrive; returns the running query.
+
+    Read the table at any time with :func:`current_sales`.
+    """
+    return (_source(spark, source_dir, schema, files_per_batch).writeStream
+            .foreachBatch(make_batch_handler(commune_ref, state_dir))
+            .option("checkpointLocation", _paths(state_dir)["checkpoint"])
+            .trigger(processingTime=processing_time).start())
+
+
 def run_sales_stream(spark: SparkSession, source_dir: str, schema, commune_ref: DataFrame,
                      state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process every file present in `source_dir` and return the current table.
@@ -84,9 +105,8 @@ def run_sales_stream(spark: SparkSession, source_dir: str, schema, commune_ref:
     processed are not read again.
     """
     paths = _paths(state_dir)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(make_batch_handler(commune_ref, state_dir))
+    query = (_source(spark, source_dir, schema, files_per_batch).writeStream
+             .foreachBatch(make_batch_handler(commune_ref, state_dir))
              .option("checkpointLocation", paths["checkpoint"]).trigger(availableNow=True).start())
     query.awaitTermination()
     sales_schema = property_sales(spark.read.schema(schema).parquet(source_dir), commune_ref).schema

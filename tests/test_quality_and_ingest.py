@@ -206,3 +206,27 @@ def test_pivot_refuses_names_equal_up_to_case(spark):
         pivot_wide(long, ["dep"], "job", ["Nurse", "nurse"], {"n": "n - "})
     wide = pivot_wide(long, ["dep"], "job", ["Nurse"], {"n": "n - "}).collect()[0]
     assert wide["n - Nurse"] == 1
+
+
+def test_long_running_sales_stream(spark, tmp_path):
+    import shutil
+    from territoria.plans.geography import load_commune_reference
+    from territoria.streaming.sales_stream import current_sales, start_sales_stream
+    from tests.conftest import DATA_DIR
+    sf = os.path.join(DATA_DIR, "sf0.001")
+    schema, parts = _split_files(spark, sf, str(tmp_path / "parts"), 2)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    query = start_sales_stream(spark, str(incoming), schema, load_commune_reference(spark, sf),
+                               str(tmp_path / "state"), processing_time="1 second")
+    try:
+        for i, part in enumerate(parts):
+            for f in os.listdir(part):
+                if f.endswith(".parquet"):
+                    shutil.copy(os.path.join(part, f), incoming / f"{i}-{f}")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = sales.run_property_sales(spark, sf)
+    now = current_sales(spark, str(tmp_path / "state" / "changes"))
+    assert not mismatches(spark_rows(now.select(*batch.columns)), spark_rows(batch))
