@@ -27,7 +27,9 @@ from territoria.functions.geo import (boundary_distance_sql, contains_point_sql,
 
 def grid_pairs(queries: DataFrame, candidates: DataFrame, keys: list[str], h: float) -> DataFrame:
     """(query, candidate, distance) for every candidate in the 3 x 3 block of
-    cells of side `h` around each query point: an equi-join on (group, cell)."""
+    cells of side `h` around each query point: an equi-join on (group, cell).
+    A query cell without candidates yields a row with NULL candidate columns,
+    so every query point stays in the result."""
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1)])
     cand = candidates.select(*keys, F.col("_id").alias("_nid"), F.col("_x").alias("_nx"),
@@ -37,8 +39,8 @@ def grid_pairs(queries: DataFrame, candidates: DataFrame, keys: list[str], h: fl
              .select(*keys, "_id", "_x", "_y", "_ext",
                      (F.floor(F.col("_x") / h) + F.col("_o.dx")).alias("_cx"),
                      (F.floor(F.col("_y") / h) + F.col("_o.dy")).alias("_cy")))
-    return (query.join(cand, keys + ["_cx", "_cy"])
-            .where(F.col("_nid") != F.col("_id"))
+    return (query.join(cand, keys + ["_cx", "_cy"], "left")
+            .where(F.col("_nid").isNull() | (F.col("_nid") != F.col("_id")))
             .withColumn("_d", F.sqrt(F.pow(F.col("_nx") - F.col("_x"), 2) + F.pow(F.col("_ny") - F.col("_y"), 2))))
 
 
@@ -92,17 +94,16 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
     h = float(initial_cell)
     for _ in range(max_rounds):
         pairs = grid_pairs(unsettled, candidates, keys, h)
-        nearest = Window.partitionBy(*keys, "_id").orderBy("_d", "_nid")
-        top = (pairs.withColumn("_rank", F.row_number().over(nearest))
-               .where(F.col("_rank") <= k)
-               .groupBy(*keys, "_id")
-               .agg(F.count(F.lit(1)).alias("_k"), F.max("_d").alias("_dk"),
-                    F.avg("_nv").alias("_mean")))
-        state = (unsettled.join(top, keys + ["_id"], "left")
+        nearest = Window.partitionBy(*keys, "_id").orderBy(F.col("_d").asc_nulls_last(), "_nid")
+        state = (pairs.withColumn("_rank", F.row_number().over(nearest))
+                 .where(F.col("_rank") <= k)
+                 .groupBy(*keys, "_id")
+                 .agg(F.first("_x").alias("_x"), F.first("_y").alias("_y"), F.first("_ext").alias("_ext"),
+                      F.count("_nid").alias("_k"), F.max("_d").alias("_dk"), F.avg("_nv").alias("_mean"))
                  .withColumn("_done", F.coalesce((F.col("_k") == k) & (F.col("_dk") <= h), F.lit(False))
                              | (F.col("_ext") <= h))
                  .checkpoint())
-        results.append(state.where(F.col("_done") & F.col("_k").isNotNull())
+        results.append(state.where(F.col("_done") & (F.col("_k") > 0))
                        .select(F.col("_id").alias(id_col), *keys, F.col("_mean").alias(out_col)))
         unsettled = state.where(~F.col("_done")).select(*keys, "_id", "_x", "_y", "_ext")
         if unsettled.isEmpty():
