@@ -89,3 +89,16 @@ def test_outside_checks_on_made_up_points(spark):
     assert got["east"]["found_commune"] == "00002" and got["east"]["distance_m"] == pytest.approx(500, rel=0.05)
     assert got["far"]["found_commune"] is None and got["far"]["distance_m"] > 1e5
     assert got["nolayer"]["found_commune"] == "00001" and got["nolayer"]["distance_m"] is None
+
+
+def test_iris_points_are_strictly_inside(spark, sf01):
+    from territoria.operators.spatial import contains, distance_to_outline
+    from territoria.plans import geography
+    iris = geography.run_iris_reference(spark, sf01)
+    checked = iris.select(contains("iris_centre_geopoint.x", "iris_centre_geopoint.y", "contour_iris").alias("inside"),
+                          distance_to_outline("iris_centre_geopoint.x", "iris_centre_geopoint.y",
+                                              "contour_iris").alias("d"),
+                          "iris_longitude", "iris_latitude")
+    rows = checked.collect()
+    assert rows and all(r["inside"] and r["d"] > 0 for r in rows)
+    assert all(-180 <= r["iris_longitude"] <= 180 and -90 <= r["iris_latitude"] <= 90 for r in rows)
