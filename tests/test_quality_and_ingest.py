@@ -230,3 +230,39 @@ def test_long_running_sales_stream(spark, tmp_path):
     batch = sales.run_property_sales(spark, sf)
     now = current_sales(spark, str(tmp_path / "state" / "changes"))
     assert not mismatches(spark_rows(now.select(*batch.columns)), spark_rows(batch))
+
+
+def test_stream_retracts_a_sale_made_ineligible(spark, tmp_path):
+    from territoria.plans.geography import commune_reference
+    from territoria.streaming.sales_stream import run_sales_stream
+    from tests import rows as R
+    first = R.mutations(spark, [
+        {"id_mutation": "x", "nature_mutation": "Vente", "type_local": "Maison", "surface_reelle_bati": "80",
+         "valeur_fonciere": "160000", "code_commune": "00001"},
+        {"id_mutation": "y", "nature_mutation": "Vente", "type_local": "Appartement", "surface_reelle_bati": "40",
+         "valeur_fonciere": "100000", "code_commune": "00001"}])
+    later = R.mutations(spark, [
+        {"id_mutation": "x", "nature_mutation": "Echange", "type_local": None, "surface_reelle_bati": None,
+         "valeur_fonciere": "160000", "code_commune": "00001"},
+        {"id_mutation": "y", "nature_mutation": "Vente", "type_local": "Dépendance", "surface_reelle_bati": "10",
+         "valeur_fonciere": "100000", "code_commune": "00001"}])
+    incoming = str(tmp_path / "incoming")
+    first.coalesce(1).write.parquet(incoming + "/a")
+    ref = commune_reference(R.communes(spark, [{"code": "00001", "nom": "n", "departement": "01", "region": "84"}]),
+                            R.admin_units(spark, []), R.postal_codes(spark, []), R.boundaries(spark, []))
+    state = str(tmp_path / "state")
+    source = str(tmp_path / "source")
+    import shutil
+    os.makedirs(source)
+    for f in os.listdir(incoming + "/a"):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(incoming, "a", f), os.path.join(source, "1-" + f))
+    after_first = {r["id_mutation"]: r for r in run_sales_stream(spark, source, first.schema, ref, state).collect()}
+    assert set(after_first) == {"x", "y"}
+    later.coalesce(1).write.parquet(incoming + "/b")
+    for f in os.listdir(incoming + "/b"):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(incoming, "b", f), os.path.join(source, "2-" + f))
+    final = {r["id_mutation"]: r for r in run_sales_stream(spark, source, first.schema, ref, state).collect()}
+    assert set(final) == {"y"}
+    assert float(final["y"]["total_surface"]) == 50 and final["y"]["prix_m2"] == pytest.approx(2000)
