@@ -160,7 +160,8 @@ def _segment_length(ax, ay, bx, by):
 
 
 def union_boundary(polygons: DataFrame, group_cols: list[str], geom_col: str) -> DataFrame:
-    """Directed boundary edges of the union of each group's polygons.
+    """Directed boundary edges of the union of each group's polygons, with the
+    number of times each survives (more than 1 means overlapping members).
 
     Edges shared by two members run in opposite directions once rings are
     oriented, and cancel; what remains is the outline of the union.  Exact
@@ -171,7 +172,7 @@ def union_boundary(polygons: DataFrame, group_cols: list[str], geom_col: str) ->
            .agg(F.sum("dir").alias("net"))
            .where(F.col("net") != 0))
     return net.select(
-        *group_cols,
+        *group_cols, F.abs("net").alias("multiplicity"),
         F.when(F.col("net") > 0, F.col("px")).otherwise(F.col("qx")).alias("ax"),
         F.when(F.col("net") > 0, F.col("py")).otherwise(F.col("qy")).alias("ay"),
         F.when(F.col("net") > 0, F.col("qx")).otherwise(F.col("px")).alias("bx"),
@@ -255,6 +256,9 @@ def dissolve(polygons: DataFrame, group_cols: list[str], geom_col: str,
                        polygons.select(*group_cols).schema.fields) + ", " + DISSOLVE_FIELDS
 
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
+        if (pdf["multiplicity"] > 1).any():
+            raise ValueError("members overlap: a boundary edge is used more than once, "
+                             f"group {[pdf[c].iloc[0] for c in group_cols]}")
         rings = _assemble_rings(pdf)
         areas = [_ring_area(r) for r in rings]
         outers = [(r, a) for r, a in zip(rings, areas) if a > 0]

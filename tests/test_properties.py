@@ -64,3 +64,47 @@ def test_department_rollup_preserves_totals(spark, sf01):
     assert deps == known
     for r in occ.collect():
         assert r["n_total"] >= r["n_main"] + r["n_occasional"] + r["n_secondary"] + r["n_vacant"]
+
+
+cells = st.sets(st.tuples(st.integers(0, 4), st.integers(0, 4)), min_size=1, max_size=14)
+
+
+def components(filled):
+    seen, count = set(), 0
+    for c in filled:
+        if c in seen:
+            continue
+        count += 1
+        stack = [c]
+        while stack:
+            x, y = stack.pop()
+            if (x, y) in seen or (x, y) not in filled:
+                continue
+            seen.add((x, y))
+            stack += [(x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)]
+    return count
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(filled=cells)
+def test_dissolve_unit_squares(spark, filled):
+    from territoria.operators.spatial import dissolve
+    from tests import rows as R
+    df = R.table(spark, ["g", "code", "geometry"],
+                 [{"g": "g", "code": f"{x}-{y}", "geometry": R.square(x, y)} for x, y in sorted(filled)],
+                 {"geometry": R.GEOMETRY})
+    out = dissolve(df, ["g"], "geometry", 2154).collect()[0]
+    perimeter = sum(1 for x, y in filled for n in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)) if n not in filled)
+    assert out["area"] == pytest.approx(len(filled))
+    assert out["perimeter"] == pytest.approx(perimeter)
+    assert out["n_parts"] == components(set(filled))
+
+
+def test_dissolve_refuses_overlapping_members(spark):
+    from territoria.operators.spatial import dissolve
+    from tests import rows as R
+    df = R.table(spark, ["g", "code", "geometry"],
+                 [{"g": "g", "code": "a", "geometry": R.square(0, 0)}, {"g": "g", "code": "b", "geometry": R.square(0, 0)}],
+                 {"geometry": R.GEOMETRY})
+    with pytest.raises(Exception, match="overlap"):
+        dissolve(df, ["g"], "geometry", 2154).collect()
