@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from territoria.functions.codes import pad_code
 from territoria.functions.geo import polygon_area_sql
 from territoria.functions.numbers import round_half_away
-from territoria.plans.geography import (admin_names, commune_lookup, load_commune_reference)
+from territoria.plans.geography import admin_names, commune_lookup, load_commune_attributes
 from territoria.sources.raw import read_raw
 
 IGNORED_THEME = "IGNORE"
@@ -301,7 +301,7 @@ def run_census_dwellings_decoded(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def run_census_occupancy_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return census_occupancy(load_decoded(spark, raw_dir)[0], load_commune_reference(spark, raw_dir))
+    return census_occupancy(load_decoded(spark, raw_dir)[0], load_commune_attributes(spark, raw_dir))
 
 
 def run_census_crosstab_communes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -316,7 +316,7 @@ def run_census_crosstab_iris(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_census_crosstab_departements(spark: SparkSession, raw_dir: str) -> DataFrame:
     communes = run_census_crosstab_communes(spark, raw_dir)
-    return department_rollup(communes, load_commune_reference(spark, raw_dir), "code_commune_insee",
+    return department_rollup(communes, load_commune_attributes(spark, raw_dir), "code_commune_insee",
                              ["theme", "variable", "label"], ["weight"]).select(
         "code_departement", "theme", "variable", "label", F.col("weight").cast("bigint"))
 

@@ -45,10 +45,9 @@ def geopoint_parts(col: str = "_geopoint") -> tuple:
             F.expr(f"try_cast(split_part({col}, ',', 2) AS DOUBLE)"))
 
 
-def commune_reference(communes: DataFrame, admin_units: DataFrame,
-                      postal_codes: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Current communes and municipal districts with parents, postal codes,
-    population, one row per known position, and outline."""
+def commune_attributes(communes: DataFrame, admin_units: DataFrame) -> DataFrame:
+    """Current communes and municipal districts with parent codes and names,
+    postal codes, population and zone (identical source rows once)."""
     current = (communes.where(F.col("type").isin(*CURRENT_TYPES)).distinct()
                .select(pad_code("code", 5).alias("code_commune"),
                        F.col("nom").alias("nom_commune"),
@@ -64,7 +63,14 @@ def commune_reference(communes: DataFrame, admin_units: DataFrame,
         names = admin_names(admin_units, level).select(
             F.col("code").alias(code_col), F.col("nom").alias(name_col))
         named = named.join(names, code_col, "left")
+    return named
+
 
+def commune_reference(communes: DataFrame, admin_units: DataFrame,
+                      postal_codes: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Current communes and municipal districts with parents, postal codes,
+    population, one row per known position, and outline."""
+    named = commune_attributes(communes, admin_units)
     lat, lon = geopoint_parts()
     positions = (postal_codes
                  .select(pad_code("code_commune_insee", 5).alias("code_commune"),
@@ -81,14 +87,19 @@ def commune_reference(communes: DataFrame, admin_units: DataFrame,
 
 
 def commune_lookup(commune_ref: DataFrame) -> DataFrame:
-    """One row per code_commune: hierarchy, population and mean position.
+    """One row per code_commune: hierarchy, population and, when the input has
+    positions, the mean position.
 
     The dimension holds one row per known position; facts join this lookup
-    instead, so a join never multiplies fact rows.
+    instead, so a join never multiplies fact rows.  The input may be the full
+    commune dimension or :func:`commune_attributes`, which gives the same
+    hierarchy without reading positions and outlines.
     """
     attrs = (commune_ref.groupBy("code_commune")
              .agg(F.min(F.struct(*HIERARCHY, "population")).alias("_h"))
              .select("code_commune", *[F.col(f"_h.{c}").alias(c) for c in HIERARCHY + ["population"]]))
+    if "commune_latitude" not in commune_ref.columns:
+        return attrs
     positions = (commune_ref.where(F.col("commune_latitude").isNotNull())
                  .select("code_commune", "commune_latitude", "commune_longitude").distinct()
                  .groupBy("code_commune")
@@ -243,6 +254,11 @@ def iris_reference(boundaries: DataFrame, commune_ref: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Runners over the raw layer.
 
+def load_commune_attributes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The commune hierarchy alone, for jobs that do not need positions or outlines."""
+    return commune_attributes(read_raw(spark, raw_dir, "communes"), read_raw(spark, raw_dir, "admin_units"))
+
+
 def load_commune_reference(spark: SparkSession, raw_dir: str) -> DataFrame:
     return commune_reference(*(read_raw(spark, raw_dir, name) for name in
                                ("communes", "admin_units", "postal_codes", "boundaries")))
@@ -253,7 +269,7 @@ def run_commune_reference(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_department_reference(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return department_reference(load_commune_reference(spark, raw_dir))
+    return department_reference(load_commune_attributes(spark, raw_dir))
 
 
 def run_iris_reference(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -280,5 +296,5 @@ def run_postal_code_central_commune(spark: SparkSession, raw_dir: str) -> DataFr
 
 def run_scot_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scot_summary(read_raw(spark, raw_dir, "scot_members"),
-                        load_commune_reference(spark, raw_dir),
+                        load_commune_attributes(spark, raw_dir),
                         read_raw(spark, raw_dir, "admin_units"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from territoria.functions.codes import pad_code
 from territoria.functions.numbers import masked_decimal
-from territoria.plans.geography import HIERARCHY, commune_lookup, iris_reference, load_commune_reference
+from territoria.plans.geography import (HIERARCHY, commune_lookup, iris_reference, load_commune_attributes,
+                                        load_commune_reference)
 from territoria.sources.raw import read_raw
 
 # The 27 commune indicators of the 2021 income file, in file order.
@@ -69,7 +70,7 @@ def income_by_iris(iris_income: DataFrame, iris_ref: DataFrame) -> DataFrame:
 
 def run_income_by_commune(spark: SparkSession, raw_dir: str) -> DataFrame:
     return income_by_commune(read_raw(spark, raw_dir, "income_communes"),
-                             load_commune_reference(spark, raw_dir))
+                             load_commune_attributes(spark, raw_dir))
 
 
 def run_income_by_iris(spark: SparkSession, raw_dir: str, iris_income: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from territoria.functions.numbers import is_digits, masked_count
-from territoria.plans.geography import department_attributes, department_reference, load_commune_reference
+from territoria.plans.geography import department_attributes, department_reference, load_commune_attributes
 from territoria.sources.raw import read_raw
 
 TOTAL_DEPARTMENT_LABEL = "Tout departement"
@@ -183,7 +183,7 @@ def hiring_top_jobs(hiring: DataFrame, top: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _dep_ref(spark, raw_dir):
-    return department_reference(load_commune_reference(spark, raw_dir))
+    return department_reference(load_commune_attributes(spark, raw_dir))
 
 
 def run_health_workforce_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:

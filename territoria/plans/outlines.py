@@ -15,7 +15,7 @@ from territoria.functions.geo import LAMBERT93, lambert93_from_degrees, polygon_
 from territoria.operators.graph import connected_components
 from territoria.operators.spatial import (contains, dissolve, distance_to_outline, locate_points,
                                           shared_borders)
-from territoria.plans.geography import (commune_lookup, load_commune_reference,
+from territoria.plans.geography import (commune_lookup, load_commune_attributes, load_commune_reference,
                                         scot_membership)
 from territoria.plans.sales import property_sales
 from territoria.sources.raw import read_raw
@@ -190,7 +190,7 @@ def run_commune_position_vs_outline(spark: SparkSession, raw_dir: str) -> DataFr
 
 
 def _sales(spark, raw_dir):
-    return property_sales(read_raw(spark, raw_dir, "property_mutations"), load_commune_reference(spark, raw_dir))
+    return property_sales(read_raw(spark, raw_dir, "property_mutations"), load_commune_attributes(spark, raw_dir))
 
 
 def run_sales_outside_declared_commune(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from territoria.functions.geo import WGS84, make_point
 from territoria.functions.numbers import decimal_text
 from territoria.operators.quality import compare_tables
 from territoria.operators.spatial import nearest_neighbour_mean
-from territoria.plans.geography import HIERARCHY, commune_lookup, load_commune_reference
+from territoria.plans.geography import HIERARCHY, commune_lookup, load_commune_attributes, load_commune_reference
 from territoria.session import work_dir
 from territoria.sources.raw import read_raw
 
@@ -188,7 +188,7 @@ def _mutations(spark, raw_dir):
 
 
 def run_property_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return property_sales(_mutations(spark, raw_dir), load_commune_reference(spark, raw_dir))
+    return property_sales(_mutations(spark, raw_dir), load_commune_attributes(spark, raw_dir))
 
 
 def run_sale_price_knn_mean(spark: SparkSession, raw_dir: str) -> DataFrame:
