@@ -6,35 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, group_cols: list[str] | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64(*edges.columns))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame,
+                         group_cols: list[str] | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     `vertices` has ``group_cols + ['node']``, `edges` ``group_cols + ['src', 'dst']``;
-    components never cross groups.  Each round takes the smallest label among
-    a vertex's neighbours (a ``groupBy`` with map-side partial minima, so a
-    hub vertex costs one row per task) and then jumps to the label of its
-    label, which roughly halves the remaining distance.  Labels are
-    checkpointed every round to keep the lineage short.
+    components never cross groups.  Edges are rewired until each component is
+    a star around its smallest vertex: a first half-round links every larger
+    neighbour of a vertex to the smallest one it sees, a second half-round
+    links its smaller neighbours to each other through that minimum.  The
+    number of rounds grows with the logarithm of the longest path.  Minima are
+    taken by a ``groupBy`` with map-side partial results, so a hub costs one
+    row per task; edges are checkpointed every round to keep the lineage short.
     """
     g = list(group_cols or [])
-    both = (edges.select(*g, "src", "dst")
-            .unionByName(edges.select(*g, F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = vertices.select(*g, "node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.select(*g, F.col("node").alias("dst"), F.col("label").alias("nl")),
-                                   g + ["dst"])
-                         .groupBy(*g, F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(neighbour_min, g + ["node"], "left")
-                   .select(*g, "node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.join(stepped.select(*g, F.col("node").alias("label"), F.col("label").alias("ll")),
-                               g + ["label"], "left")
-                  .select(*g, "node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected_components did not converge; raise max_rounds")
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(*g, F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+             .distinct().checkpoint())
+    before = None
+    while (state := _fingerprint(links)) != before:
+        before = state
+        ends = (links.select(*g, F.col("high").alias("node"), F.col("low").alias("near"))
+                .unionByName(links.select(*g, F.col("low").alias("node"), F.col("low").alias("near"))))
+        lowest = ends.groupBy(*g, F.col("node").alias("low")).agg(F.min("near").alias("to"))
+        outer = links.join(lowest, g + ["low"]).select(*g, "high", F.col("to").alias("low")).distinct()
+        inner = outer.groupBy(*g, "high").agg(F.min("low").alias("to"))
+        links = (outer.join(inner, g + ["high"])
+                 .select(*g, F.explode(F.array("high", "low")).alias("high"), F.col("to").alias("low"))
+                 .where(F.col("high") != F.col("low")).distinct().checkpoint())
+    labels = links.select(*g, F.col("high").alias("node"), F.col("low").alias("component"))
+    return (vertices.select(*g, "node").distinct().join(labels, g + ["node"], "left")
+            .select(*g, "node", F.coalesce("component", "node").alias("component")))

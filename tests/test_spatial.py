@@ -3,9 +3,11 @@ brute force; polygons here are made up for the tests unless read from the tables
 
 import collections
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from territoria.operators import graph
 from territoria.operators.graph import connected_components
 from territoria.operators.spatial import dissolve, locate_points
 from territoria.plans import outlines
@@ -121,3 +123,16 @@ def test_postal_clusters_match_union_find(spark, odd):
     sizes = collections.Counter(labels["c" + c] for c in communes)
     want = {c: (labels["c" + c][1:], sizes[labels["c" + c]]) for c in communes}
     assert got == want
+
+
+def test_components_of_a_long_shuffled_path_need_few_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    order = rng.permutation(5000).tolist()
+    e = spark.createDataFrame(list(zip(order[:-1], order[1:])), "src long, dst long")
+    v = spark.range(5002).withColumnRenamed("id", "node")
+    rounds = []
+    fingerprint = graph._fingerprint
+    monkeypatch.setattr(graph, "_fingerprint", lambda df: rounds.append(1) or fingerprint(df))
+    got = {r["node"]: r["component"] for r in connected_components(v, e).collect()}
+    assert len(rounds) < 30
+    assert got == {n: 0 if n < 5000 else n for n in range(5002)}
