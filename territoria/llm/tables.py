@@ -77,3 +77,11 @@ def number_within(df: DataFrame, keys: list[str], name: str) -> DataFrame:
              .select(*keys, "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base")))
     return (rows.join(bases, [*keys, "_task"])
             .select(*[c for c in df.columns], (F.col("_base") + F.col("_nth")).alias(name)))
+
+
+def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Concatenate the runs ``flat[starts[c]:starts[c] + lengths[c]]`` for every code c."""
+    sizes = lengths[codes]
+    ends = np.cumsum(sizes)
+    shift = np.repeat(starts[codes] - ends + sizes, sizes)
+    return flat[shift + np.arange(len(shift))]
