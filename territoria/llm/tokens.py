@@ -26,6 +26,52 @@ UNSAFE_SPACE = rf"[{SPACES}] ([{SPACES}]|$)"
 REMEMBERED = 1_000_000
 
 
+class PieceEncoder:
+    """Encodes distinct strings, each on its own, and remembers them while there
+    is room.  `token_bytes` says how many bytes of a string each id stands for."""
+
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
+        self.tokenizer, self.token_bytes = tokenizer, token_bytes
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has."""
+        place = pc.index_in(pieces, value_set=self.known)
+        new = pieces.filter(place.is_null())
+        words = new.to_pylist()
+        coded = self.tokenizer.encode_batch_fast([words[k:k + 5_000] for k in range(0, len(words), 5_000)],
+                                                 is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([self.ids, *[np.array(c.ids, np.uint32) for c in coded]])
+        ends = np.cumsum(self.token_bytes[ids[len(self.ids):]])
+        cuts = np.searchsorted(ends, np.cumsum(pc.binary_length(new).to_numpy()), side="right")
+        lengths = np.concatenate([self.lengths, np.diff(cuts, prepend=0)])
+        codes = place.fill_null(-1).to_numpy().astype(np.int64)
+        codes[codes < 0] = np.arange(len(self.known), len(lengths))
+        flat = gather_runs(ids, np.cumsum(lengths) - lengths, lengths, codes)
+        if len(self.known) < REMEMBERED:
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids, self.lengths = ids, lengths
+        return flat, lengths[codes]
+
+
+def encode_mixed(texts: pa.Array, apart: np.ndarray, whole, by_word) -> tuple[np.ndarray, np.ndarray]:
+    """Encode the texts marked `apart` with `whole` and the others with `by_word`."""
+    if not apart.any():
+        return by_word(texts)
+    runs: list = [None] * len(texts)
+    for mask, encode in ((apart, whole), (~apart, by_word)):
+        ids, ends = encode(texts.filter(pa.array(mask)))
+        for k, run in zip(np.flatnonzero(mask), np.split(ids, ends[:-1])):
+            runs[k] = run
+    return np.concatenate(runs), np.cumsum([len(r) for r in runs])
+
+
+def flat_ids(coded: list) -> tuple[np.ndarray, np.ndarray]:
+    ids = [c.ids for c in coded]
+    return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.cumsum([len(i) for i in ids], dtype=np.int64)
+
+
 class TextEncoder:
     """Encodes columns of texts with the tokenizer file at `path`, which every
     executor must be able to read.  Names of special tokens are ordinary text."""
@@ -36,52 +82,22 @@ class TextEncoder:
         kind = str(self.whole.pre_tokenizer)
         self.by_word = (self.whole.normalizer is None and kind.startswith("ByteLevel(")
                         and "add_prefix_space=False" in kind and "use_regex=True" in kind)
-        self.parts = Tokenizer(self.whole.model)
-        self.parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        parts = Tokenizer(self.whole.model)
+        parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         vocab = self.whole.get_vocab(with_added_tokens=False)
-        self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
-        self.token_bytes[list(vocab.values())] = list(map(len, vocab))
-        self.pieces = pa.array([], pa.large_string())
-        self.piece_ids, self.piece_lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of distinct pieces in a row, and how many each has."""
-        place = pc.index_in(pieces, value_set=self.pieces)
-        new = pieces.filter(place.is_null())
-        known = place.fill_null(-1).to_numpy()
-        words = new.to_pylist()
-        coded = [self.parts.encode_batch_fast([words[k:k + 10_000]], is_pretokenized=True, add_special_tokens=False)
-                 for k in range(0, len(words), 10_000)]
-        ids = np.concatenate([self.piece_ids, *[np.array(c[0].ids, np.uint32) for c in coded]])
-        ends = np.cumsum(self.token_bytes[ids[len(self.piece_ids):]])
-        cuts = np.searchsorted(ends, np.cumsum(pc.binary_length(new).to_numpy()), side="right")
-        lengths = np.concatenate([self.piece_lengths, np.diff(cuts, prepend=0)])
-        codes = known.copy()
-        codes[known < 0] = np.arange(len(self.pieces), len(lengths))
-        flat = gather_runs(ids, np.cumsum(lengths) - lengths, lengths, codes)
-        if len(self.pieces) < REMEMBERED:
-            self.pieces = pa.concat_arrays([self.pieces, new])
-            self.piece_ids, self.piece_lengths = ids, lengths
-        return flat, lengths[codes]
+        token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
+        token_bytes[list(vocab.values())] = list(map(len, vocab))
+        self.pieces = PieceEncoder(parts, token_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` (no nulls) in a row, and where each text's ids end."""
         if not self.by_word:
             return self._encode_whole(texts)
         unsafe = np.asarray(pc.match_substring_regex(texts, UNSAFE_SPACE), bool)
-        if unsafe.any():
-            runs = [None] * len(texts)
-            for mask, encode in ((unsafe, self._encode_whole), (~unsafe, self._encode_words)):
-                ids, ends = encode(texts.filter(pa.array(mask)))
-                for k, run in zip(np.flatnonzero(mask), np.split(ids, ends[:-1])):
-                    runs[k] = run
-            return np.concatenate(runs), np.cumsum([len(r) for r in runs])
-        return self._encode_words(texts)
+        return encode_mixed(texts, unsafe, self._encode_whole, self._encode_words)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        coded = [c.ids for c in self.whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        flat = np.fromiter(itertools.chain.from_iterable(coded), np.uint32)
-        return flat, np.cumsum([len(c) for c in coded], dtype=np.int64)
+        return flat_ids(self.whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not len(texts):
@@ -110,7 +126,7 @@ class TextEncoder:
         codes = number[codes]
         codes[cuts[:-1]] = len(words) + place
         distinct = pieces.dictionary_encode()
-        flat, sizes = self._piece_ids(distinct.dictionary)
+        flat, sizes = self.pieces.encode(distinct.dictionary)
         order = distinct.indices.to_numpy()
         flat = gather_runs(flat, np.cumsum(sizes) - sizes, sizes, order)
         lengths = np.bincount(owner, sizes[order], count + len(alone)).astype(np.int64)
