@@ -11,7 +11,8 @@ The job, in order:
 
 1. Fingerprint every text; texts with equal sets form one class.
 2. Set aside the classes with too many shingles of their own to be similar to
-   anything.  Counting a hash slice of the shingles is enough to prove that.
+   anything.  Counting a hash slice of the shingles proves that for most, and
+   counting all shingles of the rest for most others.
 3. Index the segments of the rest and compare each set with the smallest
    member of every index entry it falls into.
 4. Compare the members of an entry that remain unconnected with each other,
@@ -32,10 +33,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.tables import read_table, stored, text_slices
+from territoria.llm.tables import light_side, read_table, stored, text_slices
 from territoria.operators.graph import connected_components
 
 WORDS = 5
@@ -113,18 +114,22 @@ def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def _can_be_similar(prints: DataFrame, classes: DataFrame) -> DataFrame:
-    """Classes whose own shingles (found in no other class) are few enough."""
-    shingles = (prints.where("n_shingles > 0")
-                .select("d1", "d2", F.posexplode("slice").alias("k", "shingle"), "sure")
-                .select("d1", "d2", "shingle", (F.col("k") < F.col("sure")).cast("int").alias("sure")))
-    own = (shingles.groupBy("shingle")
-           .agg(F.min("d1").alias("d1"), F.max("d1").alias("e1"), F.min("d2").alias("d2"),
-                F.max("d2").alias("e2"), F.min("sure").alias("sure"))
-           .where("d1 = e1 and d2 = e2 and sure = 1")
-           .groupBy("d1", "d2").agg(F.count("*").alias("own")))
-    return (classes.where("n_shingles > 0").join(own, ["d1", "d2"], "left")
-            .where(F.coalesce("own", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - PERCENT))
-            .select(F.col("rep").alias("doc_id")))
+    """Classes whose own shingles (found in no other class) are few enough.
+
+    A class is known by half its digest; the lowest bit says whether the shingle
+    counts for it."""
+    mark = F.col("d1").bitwiseAND(F.lit(-2))
+    shingles = (prints.where("n_shingles > 0").select("d1", "sure", F.posexplode("slice").alias("k", "shingle"))
+                .select("shingle", (mark + (F.col("k") < F.col("sure")).cast("long")).alias("owner")))
+    own = (shingles.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("other"))
+           .where("owner = other and owner % 2 <> 0")
+           .groupBy((F.col("owner") - 1).alias("mark")).agg(F.count("*").alias("own")))
+    return (classes.where("n_shingles > 0").withColumn("mark", mark).join(own, "mark", "left")
+            .where(_few("own", "n_shingles")).select(F.col("rep").alias("doc_id")))
+
+
+def _few(own: str, size: str) -> Column:
+    return F.coalesce(own, F.lit(0)) * 100 <= F.col(size) * (100 - PERCENT)
 
 
 def _segments(size: int) -> int:
@@ -187,7 +192,7 @@ def _candidate_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame
                     ["doc_id", "shingles"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (rows.join(chosen, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
+    return (rows.join(light_side(chosen), "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
             .withColumn("size", F.size("shingles")))
 
 
@@ -270,11 +275,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     the smallest doc_id reachable over links of 80 percent similarity."""
     prints = stored(fingerprints(docs, words), "shingle_prints")
     classes = prints.groupBy("d1", "d2").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"))
-    sets = stored(_candidate_sets(docs, _can_be_similar(prints, classes), words), "shingle_sets")
-    compared = stored(_overlaps(_shared_entries(stored(_index(sets), "shingle_index")), sets), "compared_sets")
-    own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets"))
-           .where("sets = 1").groupBy("doc_id").agg(F.count("*").alias("own")))
+    chosen = stored(_can_be_similar(prints, classes), "candidate_ids")
+    sets = stored(_candidate_sets(docs, chosen, words), "candidate_sets")
+    own = stored(sets.select("doc_id", F.explode("shingles").alias("shingle"))
+                 .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+                 .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own")), "own_shingles")
+    sets = stored(sets.join(light_side(own), "doc_id", "left").where(_few("own", "size")).drop("own"), "shingle_sets")
+    compared = stored(_overlaps(_shared_entries(_index(sets)), sets), "compared_sets")
     nodes = sets.select(F.col("doc_id").alias("node"))
     labels = connected_components(nodes, _links(compared))
     more = _links(_overlaps(_unsettled_pairs(compared, own, labels), sets))

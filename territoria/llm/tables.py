@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from territoria.session import work_dir
 
 SLICE_BYTES = 4 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def light_side(ids: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, for one side of a join: sent to
+    every executor if it has at most `BROADCAST_ROWS` rows, else left to Spark."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
