@@ -219,9 +219,9 @@ def _shared_entries(index: DataFrame) -> DataFrame:
     shared = stored(index.join(heads, "entry").withColumn("crowded", F.col("sets") > CROWDED), "shared_entries")
     bound = (shared.where("crowded").groupBy("doc_id")
              .agg((2 * F.count_distinct("segment") > F.min("room")).alias("bound")))
-    kept = shared.where("crowded").join(bound.where("bound"), "doc_id", "left_semi")
-    return (shared.where("not crowded").unionByName(kept)
-            .where("doc_id <> head").select("head", "doc_id").distinct())
+    pairs = shared.where("doc_id <> head").groupBy("head", "doc_id").agg(F.min("crowded").alias("crowded"))
+    kept = pairs.where("crowded").join(light_side(stored(bound.where("bound"), "bound_sets")), "doc_id", "left_semi")
+    return pairs.where("not crowded").unionByName(kept).select("head", "doc_id")
 
 
 def _similar(size_a, size_b, overlap):
