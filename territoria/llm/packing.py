@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territoria.llm.tables import number_within, read_table, text_slices
-from territoria.llm.tokens import TextEncoder, with_end
+from territoria.llm.tokens import text_encoder, with_end
 
 SEQUENCE_LENGTH = 2048
 
@@ -100,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_LENGT
     Null texts count as empty and consist of their end id.
     """
     def run(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 ids, ends = with_end(*encoder.encode(texts), end_id)

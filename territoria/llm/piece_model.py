@@ -12,6 +12,7 @@ before it is used, and refused if any id differs.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -98,6 +99,12 @@ class PieceModel:
         return self.whole.decode_batch(ids, skip_special_tokens=False)
 
 
+@functools.lru_cache(1)
+def piece_model(path: str) -> PieceModel:
+    """The model of a worker process; its next tasks use it again."""
+    return PieceModel(path)
+
+
 def differing_texts(path: str, texts: list[str]) -> list[str]:
     """Those of `texts` whose ids differ from SentencePiece's own."""
     own = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -114,7 +121,7 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        model = PieceModel(path)
+        model = piece_model(path)
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 ids, ends = model.encode(texts)

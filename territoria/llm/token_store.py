@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from territoria.llm.tables import gather_runs, read_table, text_slices
-from territoria.llm.tokens import TextEncoder, with_end
+from territoria.llm.tokens import text_encoder, with_end
 from territoria.session import work_dir
 
 BLOCK_IDS = 1 << 20
@@ -112,7 +112,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, rule_lengths: np.ndarray, bas
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode `docs` (doc_id, text), each followed by `end_id`, and store them at `path`."""
     def run(batches):
-        encoder, shard, block, before = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, block, before = text_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         held, waiting = [], 0
 
         def row():

@@ -9,6 +9,7 @@ are encoded whole.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 import numpy as np
@@ -23,7 +24,7 @@ from territoria.llm.tables import gather_runs
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACES = r"\s\x0b\x1c-\x1f\x{85}\p{Z}"
 UNSAFE_SPACE = rf"[{SPACES}] ([{SPACES}]|$)"
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class PieceEncoder:
@@ -134,6 +135,12 @@ class TextEncoder:
         return ids, np.cumsum(lengths[codes])[cuts[1:] - 1]
 
 
+@functools.lru_cache(1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a worker process; its next tasks use it again."""
+    return TextEncoder(path)
+
+
 def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Put `end_id` after each text's ids."""
     return np.insert(ids, ends, np.uint32(end_id)), ends + np.arange(1, len(ends) + 1)
