@@ -16,9 +16,13 @@ from territoria.session import work_dir
 
 SLICE_BYTES = 4 << 20
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 1_500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of `folder`.  Texts are long, so the session also hands fewer rows
+    at a time to Python, which keeps the memory of its workers low."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +138,9 @@ class TextEncoder:
 
 @functools.lru_cache(1)
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a worker process; its next tasks use it again."""
+    """The encoder of a worker process; its next tasks use it again.  Spark runs a
+    task on each core, so the library needs no further threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
 
 
