@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.tables import held_out, read_table, stored
+from territoria.llm.tables import held_out, light_side, read_table, stored
 
 # Stems of common insults, by kind.
 WORD_LISTS = {
@@ -208,7 +208,7 @@ def _known_labels(labels: DataFrame) -> DataFrame:
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with a toxicity label, without those held out."""
     return (docs.select("doc_id", "text").where(~held_out(F.col("doc_id")) & F.col("text").isNotNull())
-            .join(_known_labels(labels), "doc_id").select("text", "toxic"))
+            .join(light_side(stored(_known_labels(labels), "toxicity_labels")), "doc_id").select("text", "toxic"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
