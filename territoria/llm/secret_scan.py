@@ -12,6 +12,8 @@ Positions count code points; null texts count as empty.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,18 +88,17 @@ def fit_ratios(samples: DataFrame) -> list[float]:
              .groupBy("a", "b").agg(F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("ordinary"))
              .where(F.col("a").between(_FIRST, 126) & F.col("b").between(_FIRST, 126)))
     counts = {(r["a"], r["b"]): (r["random"], r["ordinary"]) for r in pairs.collect()}
-    rows: dict[int, list[int]] = {}
-    for (a, _), n in counts.items():
-        rows[a] = [x + y for x, y in zip(rows.get(a, (0, 0)), n)]
-    if not all(sum(n[k] for n in rows.values()) for k in (0, 1)):
-        return [0.0] * _CHARS ** 2
-    from math import log
     chars = range(_FIRST, _FIRST + _CHARS)
-
-    def likelihood(a: int, b: int, k: int) -> float:
-        # Unseen pairs share the weight of half a sighting for each of 64 key characters.
-        return log((counts.get((a, b), (0, 0))[k] + 0.5) / (rows.get(a, (0, 0))[k] + 32))
-    return [likelihood(a, b, 0) - likelihood(a, b, 1) for a in chars for b in chars]
+    models = []
+    for k in (0, 1):
+        table = [[counts.get((a, b), (0, 0))[k] for b in chars] for a in chars]
+        total = sum(map(sum, table))
+        if not total:
+            return [0.0] * _CHARS ** 2
+        # Rare pairs fall back on how frequent their second character is at all.
+        common = [(sum(column) + 0.5) / (total + _CHARS / 2) for column in zip(*table)]
+        models.append([math.log((n + 8 * share) / (sum(row) + 8)) for row in table for n, share in zip(row, common)])
+    return [random - ordinary for random, ordinary in zip(*models)]
 
 
 def _random_spans(text: Column, ratios: list[float], known: Column) -> Column:

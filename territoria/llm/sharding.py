@@ -2,8 +2,8 @@
 
 Every group of equal texts has a size in bytes, words and rows.  Groups go, the
 largest first, to the shard where the dot product of their size with the
-residual capacity is highest, so that all three come out balanced and the bytes
-are near equal.  Small groups are bundled by size class and hash before they
+residual capacity, in which bytes weigh most, is highest.  All three come out
+balanced, and the bytes near equal.  Small groups are bundled by size class and hash before they
 are placed, which bounds the number of things to place whatever the corpus
 holds; copies of a text stay in one shard unless they outweigh what a shard
 can balance, in which case the group is dealt over several.
@@ -24,6 +24,8 @@ OWN_PLACE = 1 / 64
 SPLIT_ABOVE = 1 / 4
 BUNDLES = 256
 _MEASURES = ["bytes", "words", "rows"]
+# Bytes must come out near equal; words and rows as far as that allows.
+WEIGHTS = np.array([8.0, 1.0, 1.0])
 
 
 def place_units(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -33,7 +35,7 @@ def place_units(sizes: np.ndarray, shards: int) -> np.ndarray:
     left = np.ones((shards, sizes.shape[1]))
     shard = np.empty(len(units), np.int64)
     for k in np.lexsort((np.arange(len(units)), -units.max(axis=1))):
-        shard[k] = np.argmax(left @ units[k])
+        shard[k] = np.argmax(left @ (WEIGHTS * units[k]))
         left[shard[k]] -= units[k]
     return shard
 
