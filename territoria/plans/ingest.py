@@ -139,10 +139,11 @@ class Builder:
     def scot_summary(self):
         ref = self.table("commune_reference")
         merged = outlines.scot_outlines(self.raw("scot_members"), ref).select(
-            F.col("id_scot").alias("scot_code"), F.col("siren_epci").alias("siren"),
-            F.col("scot").alias("scot_name"), F.col("geometry").alias("contour"))
+            "id_scot", "siren_epci", "scot", F.col("geometry").alias("contour"))
         summary = geography.scot_summary(self.raw("scot_members"), ref, self.raw("admin_units"))
-        return summary.join(merged, ["scot_code", "siren", "scot_name"], "left"), None
+        same = (F.col("scot_code").eqNullSafe(F.col("id_scot")) & F.col("siren").eqNullSafe(F.col("siren_epci"))
+                & F.col("scot_name").eqNullSafe(F.col("scot")))
+        return summary.join(merged, same, "left").select(*summary.columns, "contour"), None
 
     def property_sales(self):
         return sales.property_sales(self.raw("property_mutations"), self.table("commune_reference")), ["millesime"]

@@ -19,36 +19,31 @@ from territoria.sources.raw import read_raw
 TOTAL_DEPARTMENT_LABEL = "Tout departement"
 ALL_AGES = "tout_age"
 ALL_SEXES = "tout sexe"
-MAX_PIVOT_VALUES = 2000
 
 
-def discovered_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list[str]:
-    """Sorted distinct non-NULL values of a category column (a bounded list)."""
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull())
-              .distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} values; it cannot become columns")
-    return sorted(values)
+def discovered_values(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-NULL values of a category column, to name columns."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
-def pivot_long(df: DataFrame, keys: list[str], column: str, values: list[str],
-               measures: dict[str, str], value_name: str) -> DataFrame:
-    """Per key group and discovered value, conditional sums of each measure.
+def pivot_long(df: DataFrame, keys: list[str], column: str, measures: dict[str, str],
+               value_name: str) -> DataFrame:
+    """Per key group and value found in `column`, the sum of each measure.
 
     A value without rows in the group is 0; a cell is NULL only when every
     row of the group has that value and a NULL measure.
     """
-    aggs = []
-    for i, v in enumerate(values):
-        for out, m in measures.items():
-            aggs.append(F.sum(F.when(F.col(column) == v, F.col(m)).otherwise(F.lit(0)))
-                        .alias(f"{out}__{i}"))
-    wide = df.groupBy(*keys).agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(v).alias(value_name),
-                               *[F.col(f"{out}__{i}").alias(out) for out in measures])
-                      for i, v in enumerate(values)])
-    return wide.select(*keys, F.explode(cells).alias("_c")).select(
-        *keys, f"_c.{value_name}", *[f"_c.{out}" for out in measures])
+    sums = (df.groupBy(*keys, column)
+            .agg(F.count("*").alias("_rows"), *[F.sum(m).alias(out) for out, m in measures.items()]).alias("s"))
+    groups = df.groupBy(*keys).agg(F.count("*").alias("_all"))
+    values = df.agg(F.sort_array(F.collect_set(column)).alias("_values"))
+    cells = (groups.join(F.broadcast(values)).select(*keys, "_all", F.explode("_values").alias(value_name))).alias("g")
+    same = [F.col(f"g.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    same.append(F.col(f"g.{value_name}") == F.col(f"s.{column}"))
+    others = F.when(F.coalesce(F.col("_rows"), F.lit(0)) < F.col("_all"), F.lit(0))
+    return cells.join(sums, same, "left").select(
+        *[F.col(f"g.{k}") for k in keys], F.col(f"g.{value_name}"),
+        *[F.coalesce(F.col(f"s.{out}"), others).alias(out) for out in measures])
 
 
 def pivot_wide(long: DataFrame, keys: list[str], column: str, values: list[str],
@@ -79,8 +74,7 @@ def health_by_department(health: DataFrame, dep_ref: DataFrame) -> DataFrame:
     """Headcount per (department, year, profession), every profession for every
     department-year present, with the department's names."""
     rows = health_headcount(health)
-    professions = discovered_values(rows, "profession_sante")
-    long = pivot_long(rows, ["departement", "annee"], "profession_sante", professions,
+    long = pivot_long(rows, ["departement", "annee"], "profession_sante",
                       {"effectif": "effectif"}, "profession_sante")
     deps = department_attributes(dep_ref).withColumnRenamed("code_departement", "departement")
     return long.join(deps.drop("population_departement"), "departement", "left").select(
@@ -150,8 +144,7 @@ def hiring_counts(hiring: DataFrame) -> DataFrame:
 def hiring_by_department(hiring: DataFrame, dep_ref: DataFrame) -> DataFrame:
     """Per department and job family: all, seasonal and difficult hiring projects."""
     rows = hiring_counts(hiring)
-    families = discovered_values(rows, "lbl_fam_met")
-    long = pivot_long(rows, ["dept"], "lbl_fam_met", families, HIRING_MEASURES,
+    long = pivot_long(rows, ["dept"], "lbl_fam_met", HIRING_MEASURES,
                       "libelle_famille_metier")
     deps = department_attributes(dep_ref).withColumnRenamed("code_departement", "dept")
     return (long.join(deps.drop("population_departement"), "dept", "left")

@@ -57,12 +57,14 @@ def department_outlines(communes: DataFrame, commune_ref: DataFrame) -> DataFram
 
 def scot_outlines(scot_members: DataFrame, commune_ref: DataFrame) -> DataFrame:
     keys = ["id_scot", "siren_epci", "scot"]
+    no_siren = F.lit("")  # stands for a missing SIREN while groups are joined
     outlines = (commune_ref.where(F.col("commune_contour").isNotNull())
                 .select("code_commune", "commune_contour").dropDuplicates(["code_commune"]))
-    members = scot_membership(scot_members).select(*keys, "code_commune").distinct().join(outlines, "code_commune")
+    members = (scot_membership(scot_members).withColumn("siren_epci", F.coalesce("siren_epci", no_siren))
+               .select(*keys, "code_commune").distinct().join(outlines, "code_commune"))
     merged = dissolve(members, keys, "commune_contour", LAMBERT93)
     counts = members.groupBy(*keys).agg(F.countDistinct("code_commune").alias("n_members"))
-    return merged.join(counts, keys)
+    return merged.join(counts, keys).withColumn("siren_epci", F.nullif("siren_epci", no_siren))
 
 
 def commune_neighbours(boundaries: DataFrame) -> DataFrame:

@@ -166,14 +166,12 @@ def vintages_of(mutations: DataFrame) -> list[int]:
 def upsert_vintage(mutations: DataFrame, commune_ref: DataFrame, vintage: int, table_dir: str) -> None:
     """Replace exactly one vintage of the stored per-sale table.
 
-    The table is partitioned by vintage and written with dynamic partition
-    overwrite: only the loaded vintage's folder is replaced, and the
-    replacement is committed as a whole, so re-running or resuming after a
-    stop leaves one complete copy.
+    The table is partitioned by vintage and the load overwrites that vintage's
+    folder alone, also when no sale is left in it.  Running a load again, for
+    instance after a stop, leaves one complete copy.
     """
     sales = property_sales(mutations.where(F.col("millesime") == vintage), commune_ref)
-    (sales.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("millesime").parquet(table_dir))
+    sales.drop("millesime").write.mode("overwrite").parquet(f"{table_dir}/millesime={vintage}-01-01")
 
 
 def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table; the commit marker appears only once the job succeeded."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
