@@ -13,11 +13,13 @@ The job, in order:
 2. Set aside the classes with too many shingles of their own to be similar to
    anything.  Counting a hash slice of the shingles proves that for most, and
    counting all shingles of the rest for most others.
-3. Index the segments of the rest and compare each set with the smallest
-   member of every index entry it falls into.
-4. Compare the members of an entry that remain unconnected with each other,
+3. Index the segments of the rest and compare each set with the smallest set
+   it shares an index entry with.  That connects most groups of copies.
+4. Of entries whose members are not all connected yet, compare each member with
+   the smallest one.
+5. Compare the members of an entry that remain unconnected with each other,
    unless their overlap with that smallest member proves them dissimilar.
-5. Connect the links; every document gets the smallest id it can reach.
+6. Connect the links; every document gets the smallest id it can reach.
 
 Shingles are 64-bit hashes; set sizes and similarities are counted exactly on
 them.  Texts without a word have an empty set and link with nothing, texts of
@@ -212,14 +214,27 @@ def _index(sets: DataFrame) -> DataFrame:
 
 
 def _shared_entries(index: DataFrame) -> DataFrame:
-    """Entries of several sets with their smallest member.  Crowded ones keep
-    only the sets that cannot spare them."""
+    """Entries of several sets, each with its smallest member as `head`."""
     heads = (index.groupBy("entry").agg(F.count("*").alias("sets"), F.min("doc_id").alias("head"))
              .where("sets > 1"))
-    shared = stored(index.join(heads, "entry").withColumn("crowded", F.col("sets") > CROWDED), "shared_entries")
+    return stored(index.join(heads, "entry").withColumn("crowded", F.col("sets") > CROWDED), "shared_entries")
+
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Each set with the smallest one it shares an entry with."""
+    return shared.groupBy("doc_id").agg(F.min("head").alias("head")).where("doc_id <> head")
+
+
+def _open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members and heads of the entries whose members are not all connected.
+    Crowded entries keep only the sets that cannot spare them."""
     bound = (shared.where("crowded").groupBy("doc_id")
              .agg((2 * F.count_distinct("segment") > F.min("room")).alias("bound")))
-    pairs = shared.where("doc_id <> head").groupBy("head", "doc_id").agg(F.min("crowded").alias("crowded"))
+    unconnected = (shared.select("entry", "doc_id").join(light_side(labels), F.col("doc_id") == F.col("node"))
+                   .groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                   .where("least <> most").select("entry"))
+    left = shared.join(light_side(stored(unconnected, "open_entries")), "entry", "left_semi")
+    pairs = left.where("doc_id <> head").groupBy("head", "doc_id").agg(F.min("crowded").alias("crowded"))
     kept = pairs.where("crowded").join(light_side(stored(bound.where("bound"), "bound_sets")), "doc_id", "left_semi")
     return pairs.where("not crowded").unionByName(kept).select("head", "doc_id")
 
@@ -281,12 +296,17 @@ def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
                  .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
                  .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own")), "own_shingles")
     sets = stored(sets.join(light_side(own), "doc_id", "left").where(_few("own", "size")).drop("own"), "shingle_sets")
-    compared = stored(_overlaps(_shared_entries(_index(sets)), sets), "compared_sets")
     nodes = sets.select(F.col("doc_id").alias("node"))
-    labels = connected_components(nodes, _links(compared))
-    more = _links(_overlaps(_unsettled_pairs(compared, own, labels), sets))
-    joined = labels.select(F.col("component").alias("src"), F.col("node").alias("dst")).unionByName(more)
-    labels = connected_components(nodes, joined)
+
+    def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
+        known = labels.select(F.col("component").alias("src"), F.col("node").alias("dst"))
+        return stored(connected_components(nodes, known.unionByName(links)), "connected_sets")
+
+    shared = _shared_entries(_index(sets))
+    labels = stored(connected_components(nodes, _links(_overlaps(_first_pairs(shared), sets))), "connected_sets")
+    compared = stored(_overlaps(_open_pairs(shared, labels), sets), "compared_sets")
+    labels = connected(labels, _links(compared))
+    labels = connected(labels, _links(_overlaps(_unsettled_pairs(compared, own, labels), sets)))
     found = (classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
              .select("d1", "d2", F.coalesce("component", "rep").alias("class_id")))
     return (prints.join(found, ["d1", "d2"])
