@@ -131,19 +131,23 @@ def lambert93_inverse_sql(x: str, y: str, iterations: int = 8) -> str:
 def interior_point_sql(g: str) -> str:
     """SQL struct<x, y> of a point strictly inside polygon `g` (NULL if degenerate).
 
-    A horizontal line half-way between the two distinct vertex heights that
+    The point lies in the part with the largest outer ring.  A horizontal line half-way between the two distinct vertex heights that
     bracket mid-height meets no vertex; its edge crossings, sorted and paired,
     bound the spans inside the polygon, and the middle of the widest span is
     strictly inside.  Each intermediate is bound once, so the generated code
     stays small.
     """
-    ys = f"array_sort(array_distinct(transform(flatten(flatten({g}.parts)), v -> v.y)))"
+    largest = (f"aggregate(transform({g}.parts, part -> named_struct('area', abs({ring_signed_area_sql('part[0]')}), "
+               "'part', part)), named_struct('area', -1D, 'part', CAST(NULL AS array<array<struct<x:double,y:double>>>)), "
+               "(acc, p) -> IF(p.area > acc.area, p, acc), acc -> named_struct('parts', array(acc.part)))")
+    ys = "array_sort(array_distinct(transform(flatten(flatten(ip_g.parts)), v -> v.y)))"
     y0 = ("(element_at(filter(ip_ys, y -> y <= (element_at(ip_ys, 1) + element_at(ip_ys, -1)) / 2), -1) + "
           "element_at(filter(ip_ys, y -> y > (element_at(ip_ys, 1) + element_at(ip_ys, -1)) / 2), 1)) / 2")
-    xs = (f"array_sort(transform(filter({polygon_edges_sql(g)}, e -> (e.ay > ip_y0) != (e.by > ip_y0)), "
+    xs = (f"array_sort(transform(filter({polygon_edges_sql('ip_g')}, e -> (e.ay > ip_y0) != (e.by > ip_y0)), "
           f"e -> e.ax + (ip_y0 - e.ay) * (e.bx - e.ax) / (e.by - e.ay)))")
     span = ("IF(size(ip_xs) >= 2, aggregate(transform(sequence(0, CAST(size(ip_xs) / 2 AS INT) - 1), "
             "i -> named_struct('w', ip_xs[2 * i + 1] - ip_xs[2 * i], 'm', (ip_xs[2 * i] + ip_xs[2 * i + 1]) / 2)), "
             "named_struct('w', -1D, 'm', CAST(NULL AS DOUBLE)), (acc, s) -> IF(s.w > acc.w, s, acc)), NULL)")
     point = "IF(ip_span.m IS NULL, NULL, named_struct('x', ip_span.m, 'y', ip_y0))"
-    return let_sql("ip_ys", ys, let_sql("ip_y0", y0, let_sql("ip_xs", xs, let_sql("ip_span", span, point))))
+    inner = let_sql("ip_ys", ys, let_sql("ip_y0", y0, let_sql("ip_xs", xs, let_sql("ip_span", span, point))))
+    return let_sql("ip_g", largest, inner)

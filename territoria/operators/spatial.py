@@ -47,7 +47,7 @@ def grid_pairs(queries: DataFrame, candidates: DataFrame, keys: list[str], h: fl
 def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str],
                            x_col: str, y_col: str, value_col: str, k: int,
                            out_col: str, initial_cell: float | None = None,
-                           growth: float = 4.0, max_rounds: int = 64) -> DataFrame:
+                           growth: float = 4.0) -> DataFrame:
     """Mean of `value_col` over the k nearest other points of the same group.
 
     Distance is planar; equal distances go to the smaller id.  A NULL value takes
@@ -92,7 +92,7 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
     unsettled = pts.join(extent.select(*keys, "_ext"), keys)
     results = []
     h = float(initial_cell)
-    for _ in range(max_rounds):
+    while True:
         pairs = grid_pairs(unsettled, candidates, keys, h)
         nearest = Window.partitionBy(*keys, "_id").orderBy(F.col("_d").asc_nulls_last(), "_nid")
         state = (pairs.withColumn("_rank", F.row_number().over(nearest))
@@ -109,8 +109,6 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
         if unsettled.isEmpty():
             break
         h *= growth
-    else:
-        raise RuntimeError("nearest_neighbour_mean did not converge; raise max_rounds")
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)
@@ -189,9 +187,26 @@ def _turn(dx_in: float, dy_in: float, dx_out: float, dy_out: float) -> float:
     return d
 
 
+def _simple_rings(ring: list[tuple[float, float]]) -> list[list[tuple[float, float]]]:
+    """Split a closed ring wherever it returns to a vertex, so that holes which
+    touch the outline or each other at a corner become rings of their own."""
+    rings, path, place = [], [], {}
+    for vertex in ring:
+        if vertex in place:
+            start = place[vertex]
+            rings.append(path[start:] + [vertex])
+            for passed in path[start + 1:]:
+                del place[passed]
+            del path[start + 1:]
+        else:
+            place[vertex] = len(path)
+            path.append(vertex)
+    return rings
+
+
 def _assemble_rings(pdf: pd.DataFrame) -> list[list[tuple[float, float]]]:
-    """Chain directed edges into closed rings.  At a vertex where several rings
-    touch, the leftmost turn keeps each ring around its own interior."""
+    """Chain directed edges into closed rings that pass no vertex twice.  Where
+    several rings touch, the leftmost turn keeps each around its own interior."""
     ax, ay, bx, by = (pdf[c].to_numpy() for c in ("ax", "ay", "bx", "by"))
     outgoing: dict[tuple[float, float], list[int]] = {}
     for i in range(len(ax)):
@@ -215,7 +230,7 @@ def _assemble_rings(pdf: pd.DataFrame) -> list[list[tuple[float, float]]]:
                 break
             dx, dy = bx[cur] - ax[cur], by[cur] - ay[cur]
             cur = max(options, key=lambda j: _turn(dx, dy, bx[j] - ax[j], by[j] - ay[j]))
-        rings.append(ring)
+        rings.extend(_simple_rings(ring))
     return rings
 
 

@@ -108,6 +108,16 @@ def commune_lookup(commune_ref: DataFrame) -> DataFrame:
     return attrs.join(positions, "code_commune", "left")
 
 
+def commune_rows(commune_ref: DataFrame) -> DataFrame:
+    """The commune dimension with all its columns, cut to one row per
+    code_commune: the one with the smallest position, known positions first."""
+    far = F.lit(float("inf"))
+    order = F.struct(F.coalesce("commune_latitude", far), F.coalesce("commune_longitude", far),
+                     F.coalesce("nom_commune", F.lit("")), F.col("commune_contour").isNull())
+    return (commune_ref.groupBy("code_commune").agg(F.min_by(F.struct(*commune_ref.columns), order).alias("_row"))
+            .select("_row.*"))
+
+
 def department_reference(commune_ref: DataFrame) -> DataFrame:
     """Per department: names, region and summed population (each commune once)."""
     return (commune_lookup(commune_ref)

@@ -172,7 +172,9 @@ class Builder:
                                         "code_commune_insee", ["theme", "variable", "label"], ["weight"]), None
 
     def income_by_commune(self):
-        return income.income_by_commune(self.raw("income_communes"), self.table("commune_reference")), None
+        ref = self.table("commune_reference")
+        indicators = income.income_by_commune(self.raw("income_communes"), ref).drop(*geography.HIERARCHY)
+        return indicators.join(geography.commune_rows(ref), "code_commune"), None
 
     def health_workforce_by_department(self):
         return labour.health_by_department(self.raw("health_workforce"), self.table("department_reference")), None
@@ -197,7 +199,8 @@ class Builder:
         commune_wide = census.crosstab_wide(decoded, dictionary, "code_commune_insee")
         commune_totals = (occupancy.where(F.col("level") == "commune")
                           .withColumnRenamed("area_code", "code_commune_insee").drop("level"))
-        levels = [("communes", "code_commune_insee", commune_wide, commune_totals, ref, "code_commune"),
+        levels = [("communes", "code_commune_insee", commune_wide, commune_totals,
+                   geography.commune_rows(ref), "code_commune"),
                   ("iris", "code_iris", census.crosstab_wide(decoded, dictionary, "code_iris"),
                    occupancy.where(F.col("level") == "iris").withColumnRenamed("area_code", "code_iris").drop("level"),
                    self.table("iris_reference"), "code_iris_2024")]

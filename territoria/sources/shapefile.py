@@ -66,12 +66,15 @@ def _value(text: str, ftype: str, decimals: int):
 
 
 def dbf_records(dbf: bytes, encoding: str):
+    """Attributes of each record in file order; None for a deleted one, whose
+    shape is still in the other file."""
     n = struct.unpack("<I", dbf[4:8])[0]
     header_len, record_len = struct.unpack("<HH", dbf[8:12])
     fields = dbf_fields(dbf)
     for i in range(n):
         rec = dbf[header_len + i * record_len: header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
+            yield None
             continue
         out, pos = {}, 1
         for name, ftype, length, decimals in fields:
@@ -88,6 +91,28 @@ def _signed_area(ring) -> float:
     return s / 2
 
 
+def _inside(ring, outer) -> bool:
+    """The middle of the first edge of `ring` lies inside `outer` (even-odd rule)."""
+    x, y = (ring[0]["x"] + ring[1]["x"]) / 2, (ring[0]["y"] + ring[1]["y"]) / 2
+    crossed = [a for a, b in zip(outer, outer[1:]) if (a["y"] > y) != (b["y"] > y)
+               and x < a["x"] + (y - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])]
+    return len(crossed) % 2 == 1
+
+
+def _rings_to_parts(rings: list) -> list:
+    """Outer rings, each followed by the holes it contains.  A hole inside several
+    outer rings belongs to the smallest; one inside none is a part of its own."""
+    parts = [[r] for r in rings if _signed_area(r) < 0]
+    by_size = sorted(parts, key=lambda part: -_signed_area(part[0]))
+    for hole in (r for r in rings if _signed_area(r) >= 0):
+        host = next((part for part in by_size if _inside(hole, part[0])), None)
+        if host is None:
+            parts.append([hole])
+        else:
+            host.append(hole)
+    return parts
+
+
 def shp_polygons(shp: bytes):
     """Polygon parts of each record: a list of parts, each a list of rings."""
     pos = 100
@@ -103,14 +128,7 @@ def shp_polygons(shp: bytes):
         starts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts]))
         coords = struct.unpack(f"<{2 * n_points}d", body[44 + 4 * n_parts: 44 + 4 * n_parts + 16 * n_points])
         points = [{"x": coords[2 * i], "y": coords[2 * i + 1]} for i in range(n_points)]
-        parts = []
-        for start, end in zip(starts, starts[1:] + [n_points]):
-            ring = points[start:end]
-            if not parts or _signed_area(ring) < 0:
-                parts.append([ring])
-            else:
-                parts[-1].append(ring)
-        yield parts
+        yield _rings_to_parts([points[start:end] for start, end in zip(starts, starts[1:] + [n_points])])
 
 
 def read_shapefiles(spark: SparkSession, path: str, srid: int = 2154, batch_rows: int = 2000) -> DataFrame:
@@ -136,6 +154,8 @@ def read_shapefiles(spark: SparkSession, path: str, srid: int = 2154, batch_rows
                 shp, dbf, encoding = _members(content)
                 rows = []
                 for attrs, parts in zip(dbf_records(dbf, encoding), shp_polygons(shp)):
+                    if attrs is None:
+                        continue
                     row = {n: attrs.get(n) for n in names}
                     row["geometry"] = None if parts is None else {"srid": srid, "parts": parts}
                     rows.append(row)

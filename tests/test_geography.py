@@ -86,6 +86,23 @@ def test_interior_point_of_a_u_shape(spark):
     assert row["inside"] and row["d"] > 0
 
 
+def test_interior_point_of_two_islands_one_above_the_other(spark):
+    islands = {"srid": 2154, "parts": R.square(0, 0)["parts"] + R.square(0, 5, 2)["parts"]}
+    df = R.boundaries(spark, [{"code": "i", "layer": "iris", "geometry": islands}])
+    assert df.select(F.expr(interior_point_sql("geometry")).alias("p")).select("p.*").collect() == [(1.0, 6.0)]
+
+
+def test_commune_with_several_positions_keeps_one_row_with_all_columns(spark):
+    communes = R.communes(spark, [{"code": c, "nom": c, "departement": "A", "region": "R"} for c in ("1", "2")])
+    postal = R.postal_codes(spark, [{"code_commune_insee": "1", "code_postal": "1000", "_geopoint": p}
+                                    for p in ("46.5, 3.0", "46.1, 3.0")])
+    ref = geography.commune_reference(communes, _geo(spark, communes), postal, R.boundaries(spark, []))
+    assert ref.count() == 3
+    kept = geography.commune_rows(ref)
+    assert kept.columns == ref.columns
+    assert sorted((r["code_commune"], r["commune_latitude"]) for r in kept.collect()) == [("00001", 46.1), ("00002", None)]
+
+
 def test_lambert_round_trip(spark):
     df = spark.createDataFrame([(3.0, 46.5), (2.35, 48.85), (-4.5, 48.4), (7.7, 43.7)], "lon double, lat double")
     x, y = lambert93_from_degrees(F.col("lon"), F.col("lat"))

@@ -27,6 +27,18 @@ def test_dissolve_ring_with_hole_and_touching_squares(spark):
     assert (out["corner"]["area"], out["corner"]["n_parts"], out["corner"]["n_holes"]) == (2.0, 2, 0)
 
 
+def test_dissolve_counts_holes_that_touch(spark):
+    # Missing squares: one whose corner lies on the outline, and two that meet at a corner.
+    outline = [(0, 0), (2, 0), (2, 1), (3, 1), (3, 3), (0, 3), (0, 0)]
+    on_outline = R.polygon(outline, [(1, 1), (1, 2), (2, 1), (1, 1)])
+    meeting = [R.square(i, j) for i in range(4) for j in range(4) if (i, j) not in ((1, 1), (2, 2))]
+    rows = [{"g": "outline", "geometry": on_outline}] + [{"g": "meeting", "geometry": s} for s in meeting]
+    out = {r["g"]: r for r in dissolve(R.table(spark, ["g", "geometry"], rows, {"geometry": R.GEOMETRY}),
+                                       ["g"], "geometry", 2154).collect()}
+    assert (out["outline"]["area"], out["outline"]["n_parts"], out["outline"]["n_holes"]) == (7.5, 1, 1)
+    assert (out["meeting"]["area"], out["meeting"]["n_parts"], out["meeting"]["n_holes"]) == (14.0, 1, 2)
+
+
 def test_dissolve_area_is_sum_of_members(spark, sf01):
     from territoria.functions.geo import polygon_area_sql
     from territoria.plans.geography import load_commune_reference
