@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from territoria.functions.codes import pad_code
@@ -270,6 +270,37 @@ def iris_density(occupancy: DataFrame, boundaries: DataFrame) -> DataFrame:
             .withColumn("dwellings_per_km2", F.col("n_total") / F.col("area_km2")))
 
 
+def vacancy_trend(earlier: DataFrame, later: DataFrame, communes: DataFrame,
+                  years: tuple[int, int] = (2015, 2020)) -> DataFrame:
+    """Vacant share per commune in two vintages of dwelling records, and its change.
+
+    Communes merged since then count for the one they now belong to.  Weights are
+    summed per commune code first, so the code list meets small tables only.
+    """
+    codes = communes.select(pad_code("code", 5).alias("code"), "type", pad_code("chef_lieu", 5).alias("chef_lieu"))
+    current = codes.where(F.col("type").isin("commune-actuelle", "arrondissement-municipal")).select("code")
+    merged = (codes.where(F.col("type").isin("commune-deleguee", "commune-associee"))
+              .join(current, "code", "left_anti").groupBy("code").agg(F.min("chef_lieu").alias("_now")))
+    weight = round_half_away(F.col("ipondl").cast("decimal(38,18)"))
+    both = reduce(DataFrame.unionByName, [
+        dwellings.select(F.lit(year).alias("_year"), _area_keys()[0], "catl", weight.alias("_w"))
+        for year, dwellings in zip(years, (earlier, later))])
+
+    def totals(year: int, rows: Column, w: str) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("_year") == year) & rows, F.col(w))), F.lit(0)).cast("bigint")
+
+    per_code = (both.groupBy("_year", F.col("code_commune_insee").alias("code"))
+                .agg(F.sum("_w").alias("_all"), F.sum(F.when(F.col("catl") == "4", F.col("_w"))).alias("_vacant")))
+    sums = (per_code.join(merged, "code", "left").groupBy(F.coalesce("_now", "code").alias("code_commune"))
+            .agg(*[totals(y, F.lit(True), c).alias(f"{n}_{y}") for y in years
+                   for n, c in (("n_total", "_all"), ("n_vacant", "_vacant"))]))
+    for y in years:
+        sums = sums.withColumn(f"rate_{y}", F.when(F.col(f"n_total_{y}") != 0,
+                                                   F.col(f"n_vacant_{y}") / F.col(f"n_total_{y}")))
+    return sums.select("code_commune", *[f"{n}_{y}" for y in years for n in ("n_total", "n_vacant", "rate")],
+                       (F.col(f"rate_{years[1]}") - F.col(f"rate_{years[0]}")).alias("change"))
+
+
 def dev_sample(dwellings: DataFrame, communes: DataFrame, region: str) -> DataFrame:
     """All dwelling records of the current communes of one region, unchanged."""
     codes = (communes.where((F.col("type") == "commune-actuelle") & (F.col("region") == region))
@@ -339,5 +370,9 @@ def run_iris_dwelling_density(spark: SparkSession, raw_dir: str) -> DataFrame:
         "code_iris", F.col("n_total").cast("bigint"), "area_km2", "dwellings_per_km2")
 
 
+def run_commune_vacancy_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return vacancy_trend(*[read_raw(spark, raw_dir, t) for t in ("dwellings_2015", "dwellings", "communes")])
+
+
 def run_census_dev_sample_extract(spark: SparkSession, raw_dir: str, region: str = "11") -> DataFrame:
     return dev_sample(read_raw(spark, raw_dir, "dwellings"), read_raw(spark, raw_dir, "communes"), region)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from territoria.plans import census, geography, income, labour, outlines, places, sales
 from territoria.sources.delimited import read_delimited
 from territoria.sources.json_docs import read_json_documents
-from territoria.sources.raw import RAW_TABLES, dev_name, read_raw
+from territoria.sources.raw import RAW_TABLES, dev_name, read_raw, read_source
 from territoria.sources.sink import count_rows, is_complete, write_table
 from territoria.session import work_dir
 
@@ -88,19 +88,25 @@ BUILD_ORDER = [
 ]
 
 
+SAMPLED_TABLES = ("property_mutations", "dwellings")
+
+
 class Builder:
     """Builds the prepared tables in dependency order into `out_dir`.
 
     Tables that others join (the commune, department and IRIS dimensions,
     the per-sale table, the decoded dwellings) are read back from their
-    written copy, so each is computed once.
+    written copy, so each is computed once.  With `dev_dir`, transactions and
+    dwellings come from the development samples stored there.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str):
-        self.spark, self.raw_dir, self.out_dir = spark, raw_dir, out_dir
+    def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str, dev_dir: str | None = None):
+        self.spark, self.raw_dir, self.out_dir, self.dev_dir = spark, raw_dir, out_dir, dev_dir
         self._dictionary = None
 
     def raw(self, name: str) -> DataFrame:
+        if self.dev_dir and name in SAMPLED_TABLES:
+            return read_source(self.spark, self.dev_dir, name, production=False)
         return read_raw(self.spark, self.raw_dir, name)
 
     def table(self, name: str) -> DataFrame:
@@ -241,6 +247,28 @@ def build_all_tables(spark: SparkSession, raw_dir: str, out_dir: str, wide_table
     return report
 
 
+def write_dev_samples(spark: SparkSession, raw_dir: str, dev_dir: str, departement: str) -> None:
+    """Store one department's transactions and its region's dwellings under development names."""
+    unit = (read_raw(spark, raw_dir, "admin_units")
+            .where((F.col("level") == "departement") & (F.col("code") == departement)).agg(F.min("region")).first())
+    samples = {"property_mutations": sales.dev_sample(read_raw(spark, raw_dir, "property_mutations"), departement),
+               "dwellings": census.dev_sample(read_raw(spark, raw_dir, "dwellings"),
+                                              read_raw(spark, raw_dir, "communes"), unit[0])}
+    for name, sample in samples.items():
+        write_table(sample, os.path.join(dev_dir, dev_name(name)))
+
+
+def development_build(spark: SparkSession, raw_dir: str, dev_dir: str, departement: str = "34") -> DataFrame:
+    """Build every prepared table from the development samples.  Samples and
+    tables live in `dev_dir`, apart from those of a full build."""
+    write_dev_samples(spark, raw_dir, dev_dir, departement)
+    return Builder(spark, raw_dir, os.path.join(dev_dir, "prepared"), dev_dir).build()
+
+
+def run_development_build(spark: SparkSession, raw_dir: str, dev_dir: str | None = None) -> DataFrame:
+    return development_build(spark, raw_dir, dev_dir or work_dir(spark, "development", fresh=True))
+
+
 def run_build_all_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     return build_all_tables(spark, raw_dir, out_dir or work_dir(spark, "prepared", fresh=True))
 

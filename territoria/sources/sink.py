@@ -29,6 +29,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by:
+        fs, folder = _fs_path(df.sparkSession, path)
+        if not any(status.isDirectory() for status in fs.listStatus(folder)):
+            # Without a partition there is no file that tells the columns.
+            df.limit(0).write.mode("overwrite").parquet(path)
 
 
 def count_rows(spark: SparkSession, path: str) -> int:
