@@ -6,6 +6,8 @@ segments; two similar sets differ in few shingles, so by the pigeonhole
 principle some segment differs in at most one.  Each set therefore indexes
 every segment's content and its one-deletion neighbourhood, except segments
 that many sets share, which it may leave out as long as enough others remain.
+Sets whose shingles fall into too few segments for that have further entries,
+so no similar pair is missed.
 
 The job, in order:
 
@@ -132,7 +134,7 @@ def _few(own: str, size: str) -> Column:
     return F.coalesce(own, F.lit(0)) * 100 <= F.col(size) * (100 - PERCENT)
 
 
-def _segments(size: int) -> int:
+def _segments(size: int | np.ndarray) -> int | np.ndarray:
     """Segments that a set of this size uses.  Similar sets, the smaller with
     `size` shingles, differ in at most size / 4; at two differences a segment,
     half as many segments must hold one that differs less.  The rest are spare."""
@@ -149,29 +151,49 @@ def spare_room(size: int) -> int:
     return (min(int(as_larger.min()), as_smaller) - 1) // 2
 
 
+@functools.lru_cache(1 << 16)
+def _partners(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each size that a similar set can have: the segments that both use,
+    and the most shingles in which the two differ."""
+    sizes = np.arange(-(-size * PERCENT // 100), size * 100 // PERCENT + 1)
+    return _segments(np.minimum(sizes, size)), (sizes + size) // 9
+
+
 def index_entries(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Index entries of one set, the segment of each, and the room left for
-    leaving segments out.
+    leaving segments out; it is negative for sets that must keep them all.
 
     Size bands double; a set also joins the band below while a partner there
     could be similar.  Within a band all sets use the same partition, smaller
     ones only its first segments.  An entry is a hash of a segment's content,
     or of the content without one shingle.
+
+    A partner shares no entry of a segment only if it differs there in two
+    shingles, or in the only one.  If a similar set could differ that much in all
+    segments used, the set uses the whole partition; if it still could, the set
+    also has entries for single shingles, the smallest fifth and one more, of
+    which similar sets share one.  Both conditions hold for both sets of a pair
+    that would be missed.
     """
     size = len(tokens)
+    if not size:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
     band = size.bit_length() - 1
-    entries, segments, empty = [], [], 0
+    shared, differing = _partners(size)
+    entries, segments, room, scattered = [], [], spare_room(size), True
     for b in [band] + [band - 1] * (4 * size < 5 << band and band > 0):
         parts = _segments((5 << (b + 1)) // 4)
         segment = ((tokens & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)
-        used = segment < _segments(size)
+        filled = np.bincount(segment.astype(np.int64), minlength=parts)
+        needed = np.cumsum(np.minimum(filled, 2))
+        spare = int((needed[shared - 1] - differing).min())
+        room = min(room, spare_room(size) - int((filled[:_segments(size)] == 0).sum()), spare - 1)
+        scattered &= bool(needed[-1] > differing.max())
+        used = segment < (_segments(size) if spare > 0 else parts)
         segment, values = segment[used], _mix(tokens[used] + _STEP)
         order = np.argsort(segment, kind="stable")
         segment, values = segment[order], values[order]
         first = np.flatnonzero(np.diff(segment, prepend=np.uint64(parts)))
-        empty = max(empty, _segments(size) - len(first))
-        if not len(first):
-            continue
         salt = _mix((segment + np.uint64((b + 1) << 32)) * _STEP)
         content = np.add.reduceat(values, first)
         lengths = np.diff(np.append(first, len(segment)))
@@ -180,7 +202,11 @@ def index_entries(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         entries += [_mix(content + salt[first]), _mix(fewer + salt[several])]
         number = segment.astype(np.int64) + (b << 32)
         segments += [number[first], number[several]]
-    return np.concatenate(entries), np.concatenate(segments), spare_room(size) - empty
+    if not scattered:
+        single = np.sort(tokens)[:size * (100 - PERCENT) // 100 + 1]
+        entries.append(_mix(single))
+        segments.append(np.full(len(single), -1))
+    return np.concatenate(entries), np.concatenate(segments), room
 
 
 def _candidate_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:

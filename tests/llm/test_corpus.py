@@ -57,6 +57,25 @@ def test_similar_documents_match_brute_force(spark):
     assert len(set(label)) < len(texts) - 20
 
 
+def test_short_near_copies_all_link(spark):
+    rng, texts = random.Random(8), []
+    for k in range(6000):
+        base = words(rng, 8 + k % 2 * rng.randrange(4))
+        texts += [" ".join(base), " ".join(base + ["more"])]
+    rows = ngram_join.similar_documents(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {k: k - k % 2 for k in range(len(texts))}
+
+
+def test_similar_sets_share_an_index_entry_however_their_hashes_fall():
+    rng = np.random.default_rng(9)
+    for size in (1, 4, 5, 7, 8, 12, 20, 40, 90):
+        for _ in range(200):
+            low = rng.choice(rng.integers(0, 1 << 32, rng.integers(1, 6), np.uint64), size + size // 4)
+            larger = low | rng.integers(0, 1 << 32, len(low), np.uint64) << np.uint64(32)
+            a, b = (ngram_join.index_entries(np.sort(s))[0] for s in (larger[:size], larger))
+            assert np.intersect1d(a, b).size
+
+
 def test_encoder_agrees_with_the_library():
     rng = random.Random(2)
     texts = ["".join(rng.choice("ab é'sl7.,\n\t  ") for _ in range(rng.randrange(60))) for _ in range(2000)]
