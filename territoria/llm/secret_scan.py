@@ -65,7 +65,8 @@ def pattern_spans(text: Column) -> Column:
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Strings from `docs` with `secret` true (values the patterns find) or false
-    (long words without a digit or a second capital), a bounded number of each."""
+    (long words without a digit or a second capital): a bounded number of different
+    strings of each, however often they occur."""
     text = F.col("text")
     values = F.concat(*[F.when(text.rlike(p), F.regexp_extract_all(text, F.lit(p), F.lit(g))).otherwise(F.array())
                         for p, g in ((ASSIGN, 2), (ACCESS, 1), (HEX, 1))])
@@ -74,7 +75,7 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
              .where(~F.col("string").rlike("[0-9]|.[A-Z].*[a-z]")))
 
     def some(rows: DataFrame, secret: bool) -> DataFrame:
-        return (rows.orderBy(F.xxhash64("string"), "string").limit(SAMPLE).distinct()
+        return (rows.distinct().orderBy(F.xxhash64("string"), "string").limit(SAMPLE)
                 .select("string", F.lit(secret).alias("secret")))
     return some(secrets, True).unionByName(some(words, False))
 

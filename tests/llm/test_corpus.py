@@ -147,6 +147,14 @@ def test_secrets_are_found_and_replaced(spark):
                                            n + 3: "[secret]"}
 
 
+def test_copies_do_not_use_up_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "SAMPLE", 30)
+    names = ["reader" + a + b + "counter" for a in "abcde" for b in "abcdef"]
+    docs = documents(spark, [f"{n} " * 50 + f"AKIA{k:016d} " * 50 for k, n in enumerate(names)])
+    rows = [(r["string"], r["secret"]) for r in secret_scan.labelled_samples(docs).collect()]
+    assert sorted(rows) == sorted([(n, False) for n in names] + [(f"AKIA{k:016d}", True) for k in range(30)])
+
+
 def test_markov_models_tell_random_strings_from_words(spark):
     rng = random.Random(5)
     key = lambda: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(32))
