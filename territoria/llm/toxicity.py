@@ -38,8 +38,9 @@ WORD_LISTS = {
 }
 LEARNED_VOTERS = 8
 STEM_LENGTHS = (4, 5, 6)
-# Learned stems: at most this many, the most telling first.
-MOST_STEMS = 5000
+# A learned stem is in at least so many toxic texts, with this much evidence and
+# this many times the share of the other texts.
+LEAST_TEXTS = 3
 LEAST_EVIDENCE = 20.0
 LEAST_RATIO = 50.0
 _WORD = re.compile(r"[^\W\d_]+")
@@ -58,43 +59,36 @@ def _stems(text: str) -> set[str]:
 def learn_stems(labelled: DataFrame) -> list[str]:
     """Stems that mark toxic texts in `labelled` (text, toxic).
 
-    Stems of toxic texts are counted first, then looked up in the others.  One
-    is kept if it is far more frequent in toxic texts and the likelihood ratio
-    leaves no doubt, given how many stems there are to choose from.
+    Stems are counted in the texts of both classes.  Every one is kept that is
+    far more frequent in toxic texts and whose likelihood ratio leaves no doubt,
+    given how many stems there are to choose from.
     """
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return []
 
-    def count(stems: set[str] | None):
-        def run(frames):
-            for frame in frames:
-                found: dict[str, int] = {}
-                for text in frame["text"]:
-                    own = _stems(text)
-                    for stem in own if stems is None else own & stems:
-                        found[stem] = found.get(stem, 0) + 1
-                yield pd.DataFrame({"stem": list(found), "texts": list(found.values())})
-        return run
-
-    def totals(value: int, stems: set[str] | None) -> DataFrame:
-        rows = labelled.where(F.col("toxic") == value).select("text").mapInPandas(count(stems), "stem string, texts long")
-        return rows.groupBy("stem").agg(F.sum("texts").alias("texts"))
-
-    # A stem with enough evidence is in at least this share of the toxic texts.
-    least = max(3, int(LEAST_EVIDENCE / 2 / np.log(1 + clean / toxic)))
-    often = totals(1, None).where(F.col("texts") >= least).orderBy(F.desc("texts"), "stem").limit(20 * MOST_STEMS)
-    a = {r["stem"]: r["texts"] for r in often.collect()}
-    b = {r["stem"]: r["texts"] for r in totals(0, set(a)).collect()}
-    scored = []
-    for stem, n in a.items():
-        m = b.get(stem, 0)
-        share = (n + m) / (toxic + clean)
-        evidence = 2 * (n * np.log(n / toxic / share) + (m * np.log(m / clean / share) if m else 0))
-        if evidence >= LEAST_EVIDENCE and n / toxic >= LEAST_RATIO * m / clean:
-            scored.append((-evidence, stem))
-    return [stem for _, stem in sorted(scored)[:MOST_STEMS]]
+    def count(frames):
+        for frame in frames:
+            found: tuple[dict[str, int], dict[str, int]] = {}, {}
+            for text, label in zip(frame["text"], frame["toxic"]):
+                for stem in _stems(text):
+                    found[label][stem] = found[label].get(stem, 0) + 1
+            for label, texts in enumerate(found):
+                if texts:
+                    yield pd.DataFrame({"stem": list(texts), "toxic": label, "texts": list(texts.values())})
+
+    def total(label: int) -> Column:
+        return F.sum(F.when(F.col("toxic") == label, F.col("texts")).otherwise(0))
+
+    n, m = F.col("n"), F.col("m")
+    share = (n + m) / (toxic + clean)
+    evidence = 2 * (n * F.log(n / toxic / share) + F.when(m > 0, m * F.log(m / clean / share)).otherwise(0))
+    telling = (labelled.where("toxic in (0, 1)").select("text", "toxic")
+               .mapInPandas(count, "stem string, toxic int, texts long")
+               .groupBy("stem").agg(total(1).alias("n"), total(0).alias("m"))
+               .where((n >= LEAST_TEXTS) & (evidence >= LEAST_EVIDENCE) & (n / toxic >= LEAST_RATIO * m / clean)))
+    return sorted(r["stem"] for r in telling.select("stem").collect())
 
 
 @functools.lru_cache(4)

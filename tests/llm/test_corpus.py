@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out labels.
 All texts, labels and credentials here are made up for the tests."""
 
+import itertools
 import os
 import random
 import zlib
@@ -177,6 +178,12 @@ def test_shards_are_balanced_and_gapless(spark):
     assert all(sorted(r["slot"] for r in s) == list(range(len(s))) for s in shards.values())
 
 
+def test_every_telling_stem_is_learned(spark):
+    insults = ["".join(c) for c in itertools.islice(itertools.product("bdgkmoruvz", repeat=4), 6000)]
+    rows = [("plain words " + " ".join(insults), 1)] * 20 + [("plain words only", 0)] * 200
+    assert toxicity.learn_stems(spark.createDataFrame(rows, "text string, toxic int")) == insults
+
+
 def test_toxicity_and_language_on_held_out_documents(spark):
     rng, texts, langs, toxic = random.Random(7), [], [], []
     speech = {"en": "the and ing that with shou", "fr": "eau les ment que oux tion", "de": "sch und ung keit ein ber"}
