@@ -4,11 +4,12 @@ A text becomes a vector of hashed letter bigrams and trigrams, weighted by
 TF-IDF and normalised.  Document frequencies are counted over all documents
 that may be learned from; the centroids of a language are clusters of a bounded
 sample of its documents.  A text takes the language of the centroid with the
-largest cosine, and is rejected if even that one is further away than the
-texts of that language ever were.
+largest cosine, and is rejected if even that one is much further away than
+nearly all texts of that language are.
 
 Null texts and texts without a letter are `und` with score 0, and rejected.
-Documents without a language are not learned from.
+Texts too short for an n-gram say nothing about their language: they have score
+0, are not rejected and, like documents without a language, not learned from.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ FEATURES = 1 << 12
 CENTROIDS = 3
 # Documents of each language that its centroids are fitted on.
 SAMPLE = 400
+# Share of a language's texts that may lie further away than its usual distance,
+# and the part of that cosine below which a text is rejected.
+OUTLIERS = 0.01
 REJECT_BELOW = 0.5
 
 # Bytes of letters as lower case; everything else in ASCII is one separator.
@@ -51,6 +55,11 @@ def gram_counts(texts: pa.Array) -> np.ndarray:
     return counts
 
 
+def _has_grams(text: Column) -> Column:
+    """Whether `gram_counts` finds anything: a letter that is not the last of three or more bytes."""
+    return (F.octet_length(text) > 2) & text.rlike(r"(?s)[A-Za-z].|[^\x00-\x7F]")
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -98,14 +107,16 @@ class LanguageModel:
 
         @F.pandas_udf("lang_pred string, score double, rejected boolean")
         def run(texts: pd.Series) -> pd.DataFrame:
-            best, score = [], []
+            best, score, judged = [], [], []
             for _, part in text_slices(pa.array(texts, pa.string(), from_pandas=True), 1 << 20):
-                cosines = gram_vectors(part, model.idf) @ model.centres.T
+                vectors = gram_vectors(part, model.idf)
+                cosines = vectors @ model.centres.T
+                judged.append(vectors.any(axis=1))
                 best.append(np.argmax(cosines, axis=1))
                 score.append(cosines.max(axis=1))
             best, score = np.concatenate(best or [[]]).astype(int), np.concatenate(score or [[]]).astype(float)
             return pd.DataFrame({"lang_pred": np.array(model.languages, object)[best],
-                                 "score": np.clip(score, 0, 1), "rejected": score < model.least[best]})
+                                 "score": np.clip(score, 0, 1), "rejected": (score < model.least[best]) & np.concatenate(judged or [[]]).astype(bool)})
 
         unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
         if not self.languages:
@@ -116,7 +127,8 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from the texts and languages of `docs` (doc_id, text, lang) not held out."""
     known = (docs.select("doc_id", "text", "lang")
-             .where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+             .where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+                    & _has_grams(F.col("text"))))
     idf = _inverse_frequencies(known.select("text"))
     chosen = (known.withColumn("nth", F.row_number().over(
         Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("nth") <= SAMPLE))
@@ -124,7 +136,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     def centres(group: pa.Table) -> pa.Table:
         vectors = np.concatenate([gram_vectors(t, idf) for _, t in text_slices(group.column("text"), 1 << 20)])
         found = cluster_centres(vectors, CENTROIDS)
-        least = float((vectors @ found.T).max(axis=1).min())
+        least = float(np.quantile((vectors @ found.T).max(axis=1), OUTLIERS))
         return pa.table({"lang": [group.column("lang")[0].as_py()] * len(found),
                          "centre": pa.array(list(found.astype(np.float32)), pa.list_(pa.float32())),
                          "least": [least * REJECT_BELOW] * len(found)})

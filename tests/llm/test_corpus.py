@@ -205,6 +205,20 @@ def test_toxicity_and_language_on_held_out_documents(spark):
     assert [found[k]["lang_pred"] for k in (900, 901, 902)] == ["und"] * 3
 
 
+def test_texts_without_ngrams_do_not_keep_unknown_languages(spark):
+    rng = random.Random(10)
+    speech = lambda parts: " ".join("".join(rng.choices(parts.split(), k=2)) for _ in range(30))
+    texts = ["OK"] * 60 + [speech("the and ing that with shou") for _ in range(200)]
+    model = language_id.fit_languages(documents(spark, texts))
+    odd = ["", "a", "ab", "é", "1é", " 1a", "  a", "a 1", " ab", "日", "12 !"]
+    rows = spark.createDataFrame([(t,) for t in [speech("привет мир как дела"), *texts[-50:], *odd]], "text string")
+    got = rows.select("text", model.predict(F.col("text"))["rejected"].alias("rejected"),
+                      language_id._has_grams(F.col("text")).alias("grams")).collect()
+    assert [r["rejected"] for r in got[:51]] == [True] + [False] * 50
+    found = language_id.gram_counts(pa.array([r["text"] for r in got], pa.large_string())).any(axis=1)
+    assert [r["grams"] for r in got] == found.tolist()
+
+
 @pytest.mark.parametrize("texts", [[], ODD])
 def test_every_stage_takes_empty_and_odd_tables(spark, tmp_path, texts):
     docs = documents(spark, texts)
