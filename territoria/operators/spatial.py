@@ -4,8 +4,8 @@
   an adaptive grid equi-join (no Cartesian product).
 * ``locate_points``: point-in-polygon join through a grid index of polygon
   bounding boxes.
-* ``polygon_edges`` / ``dissolve``: union of polygons that share exact vertices,
-  by cancelling opposite directed edges and assembling the remaining rings.
+* ``polygon_edges`` / ``dissolve``: union of polygons, by cancelling opposite
+  directed edges, cutting the others where they meet and assembling the rings.
 * ``shared_borders``: pairs of polygons with a common border of positive length.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from territoria.functions.geo import (boundary_distance_sql, contains_point_sql,
                                       polygon_edges_sql, ring_signed_area_sql)
+from territoria.operators.overlay import TOLERANCE, union_outline
 
 # ---------------------------------------------------------------------------
 # k nearest neighbours
@@ -158,12 +159,11 @@ def _segment_length(ax, ay, bx, by):
 
 
 def union_boundary(polygons: DataFrame, group_cols: list[str], geom_col: str) -> DataFrame:
-    """Directed boundary edges of the union of each group's polygons, with the
-    number of times each survives (more than 1 means overlapping members).
+    """Directed edges that remain of each group's polygons, with how often each does.
 
     Edges shared by two members run in opposite directions once rings are
-    oriented, and cancel; what remains is the outline of the union.  Exact
-    for members that do not overlap and share the vertices of common borders.
+    oriented, and cancel.  For members that do not overlap and share the vertices
+    of common borders, what remains is the outline of the union.
     """
     edges = _canonical(polygon_edges(polygons, group_cols, geom_col, oriented=True))
     net = (edges.groupBy(*group_cols, "px", "py", "qx", "qy")
@@ -204,10 +204,10 @@ def _simple_rings(ring: list[tuple[float, float]]) -> list[list[tuple[float, flo
     return rings
 
 
-def _assemble_rings(pdf: pd.DataFrame) -> list[list[tuple[float, float]]]:
+def _assemble_rings(edges: np.ndarray) -> list[list[tuple[float, float]]]:
     """Chain directed edges into closed rings that pass no vertex twice.  Where
     several rings touch, the leftmost turn keeps each around its own interior."""
-    ax, ay, bx, by = (pdf[c].to_numpy() for c in ("ax", "ay", "bx", "by"))
+    ax, ay, bx, by = edges.T
     outgoing: dict[tuple[float, float], list[int]] = {}
     for i in range(len(ax)):
         outgoing.setdefault((ax[i], ay[i]), []).append(i)
@@ -261,20 +261,19 @@ def dissolve(polygons: DataFrame, group_cols: list[str], geom_col: str,
              srid: int) -> DataFrame:
     """Union of each group's polygons with its area, perimeter, parts and holes.
 
-    Shared borders cancel inside Spark; only the outline of each union goes to
-    a grouped pandas step that chains it into rings and assigns holes to the
-    outer ring that contains them.  The outline of one group is bounded by
-    the geometry of that group, not by the size of any fact table.
+    Shared borders cancel inside Spark; only the edges left over go to a grouped
+    pandas step.  It cuts them where members overlap or meet between vertices,
+    keeps the outline, chains it into rings and assigns holes to the outer ring
+    that contains them.  What remains of one group is bounded by the geometry of
+    that group, not by the size of any fact table.
     """
     boundary = union_boundary(polygons, group_cols, geom_col)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
                        polygons.select(*group_cols).schema.fields) + ", " + DISSOLVE_FIELDS
 
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
-        if (pdf["multiplicity"] > 1).any():
-            raise ValueError("members overlap: a boundary edge is used more than once, "
-                             f"group {[pdf[c].iloc[0] for c in group_cols]}")
-        rings = _assemble_rings(pdf)
+        outline = union_outline(pdf[["ax", "ay", "bx", "by"]].to_numpy(), pdf["multiplicity"].to_numpy())
+        rings = _assemble_rings(outline)
         areas = [_ring_area(r) for r in rings]
         outers = [(r, a) for r, a in zip(rings, areas) if a > 0]
         holes = [r for r, a in zip(rings, areas) if a < 0]
@@ -287,7 +286,7 @@ def dissolve(polygons: DataFrame, group_cols: list[str], geom_col: str,
                 parts.append([hole])
             else:
                 parts[host].append(hole)
-        perimeter = float(np.hypot(pdf["bx"] - pdf["ax"], pdf["by"] - pdf["ay"]).sum())
+        perimeter = float(np.hypot(outline[:, 2] - outline[:, 0], outline[:, 3] - outline[:, 1]).sum())
         geometry = {"srid": srid, "parts": [[[{"x": float(x), "y": float(y)} for x, y in ring]
                                              for ring in part] for part in parts]}
         row = {c: pdf[c].iloc[0] for c in group_cols}
@@ -298,26 +297,65 @@ def dissolve(polygons: DataFrame, group_cols: list[str], geom_col: str,
     return boundary.groupBy(*group_cols).applyInPandas(assemble, schema)
 
 
+def _crossed_cells(edges: DataFrame, cell: float) -> DataFrame:
+    """A row per grid cell that an edge (px, py, qx, qy, with px <= qx) runs through."""
+    steep = F.when(F.col("qx") > F.col("px"), (F.col("qy") - F.col("py")) / (F.col("qx") - F.col("px")))
+
+    def height(x):
+        inside = F.least(F.greatest(x, F.col("px")), F.col("qx"))
+        return F.col("py") + (inside - F.col("px")) * F.col("_steep")
+
+    def column(x):
+        return F.floor(x / cell)
+
+    enter = F.when(F.col("_steep").isNull(), F.col("py")).otherwise(height(F.col("_cx") * cell - TOLERANCE))
+    leave = F.when(F.col("_steep").isNull(), F.col("qy")).otherwise(height((F.col("_cx") + 1) * cell + TOLERANCE))
+    return (edges.withColumn("_steep", steep)
+            .withColumn("_cx", F.explode(F.sequence(column(F.col("px") - TOLERANCE), column(F.col("qx") + TOLERANCE))))
+            .withColumn("_cy", F.explode(F.sequence(column(F.least(enter, leave) - TOLERANCE),
+                                                    column(F.greatest(enter, leave) + TOLERANCE))))
+            .drop("_steep"))
+
+
 def shared_borders(polygons: DataFrame, code_col: str, geom_col: str) -> DataFrame:
-    """Pairs (code_a < code_b) whose outlines share edges, with the shared length.
+    """Pairs (code_a < code_b) whose outlines run along each other, with the shared length.
 
-    Rows of one code are treated as one shape: edges between them are not
-    borders with anybody else.  An edge is bounded by the few polygons that
-    use it, so the pairs come from tiny groups only.
+    Edges meet in the grid cells they run through, and count for as far as they
+    coincide, whichever vertices either outline has there.  Rows of one code are
+    treated as one shape: edges between them are not borders with anybody else.
     """
-    edges = _canonical(polygon_edges(polygons, [code_col], geom_col))
-    per_edge = (edges.groupBy("px", "py", "qx", "qy")
-                .agg(F.array_sort(F.collect_set(code_col)).alias("codes"))
-                .where(F.size("codes") >= 2)
-                .withColumn("len", _segment_length(F.col("px"), F.col("py"), F.col("qx"), F.col("qy"))))
-    pairs = per_edge.select(
-        "len", F.explode(F.expr(
-            "flatten(transform(sequence(0, size(codes) - 2), i -> "
-            "transform(slice(codes, i + 2, size(codes)), c -> named_struct('a', codes[i], 'b', c))))"))
-        .alias("p"))
-    return (pairs.groupBy(F.col("p.a").alias("code_a"), F.col("p.b").alias("code_b"))
-            .agg(F.sum("len").alias("shared_length"))
-            .where(F.col("shared_length") > 0))
+    edges = _canonical(polygon_edges(polygons, [code_col], geom_col)).select(code_col, "px", "py", "qx", "qy").distinct()
+    length = _segment_length(F.col("px"), F.col("py"), F.col("qx"), F.col("qy"))
+    # Equal edges are one segment with all its codes: most borders need no comparison.
+    segments = edges.groupBy("px", "py", "qx", "qy").agg(F.array_sort(F.collect_set(code_col)).alias("codes"))
+    mean = edges.agg(F.avg(length)).first()[0]
+    cell = 2 * mean if mean else 1.0
+    cells = _crossed_cells(segments, cell)
+    others = cells.select("_cx", "_cy", *[F.col(c).alias("o" + c) for c in segments.columns])
+    dx, dy = F.col("qx") - F.col("px"), F.col("qy") - F.col("py")
+    size = F.sqrt(dx * dx + dy * dy)
+
+    def off(x, y):
+        return F.abs((F.col(y) - F.col("py")) * dx - (F.col(x) - F.col("px")) * dy) / size
+
+    def place(x, y):
+        return ((F.col(x) - F.col("px")) * dx + (F.col(y) - F.col("py")) * dy) / size
+
+    later = place("opx", "opy") > 0
+    start_x, start_y = (F.when(later, F.col("o" + c)).otherwise(F.col(c)) for c in ("px", "py"))
+    shared = F.least(size, place("oqx", "oqy")) - F.greatest(F.lit(0.0), place("opx", "opy"))
+    order = F.struct("px", "py", "qx", "qy") < F.struct("opx", "opy", "oqx", "oqy")
+    along = (cells.join(others, ["_cx", "_cy"]).where(
+        order & (off("opx", "opy") <= TOLERANCE) & (off("oqx", "oqy") <= TOLERANCE) & (shared > TOLERANCE)
+        # Of several common cells, the one where the common part starts counts.
+        & (F.floor(start_x / cell) == F.col("_cx")) & (F.floor(start_y / cell) == F.col("_cy")))
+        .select(shared.alias("len"), F.explode("codes").alias("x"), "ocodes")
+        .select("len", "x", F.explode("ocodes").alias("y")))
+    equal = segments.where(F.size("codes") >= 2).select(
+        length.alias("len"), F.explode("codes").alias("x"), "codes").select("len", "x", F.explode("codes").alias("y")).where("x < y")
+    return (along.where("x <> y").select("len", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+            .unionByName(equal).groupBy(F.col("x").alias("code_a"), F.col("y").alias("code_b"))
+            .agg(F.sum("len").alias("shared_length")).where(F.col("shared_length") > 0))
 
 
 # ---------------------------------------------------------------------------

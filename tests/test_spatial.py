@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from territoria.operators import graph
 from territoria.operators.graph import connected_components
-from territoria.operators.spatial import dissolve, locate_points
+from territoria.operators.overlay import union_outline
+from territoria.operators.spatial import dissolve, locate_points, shared_borders
 from territoria.plans import outlines
 from territoria.sources.raw import read_raw
 from tests import rows as R
@@ -39,6 +40,55 @@ def test_dissolve_counts_holes_that_touch(spark):
     assert (out["meeting"]["area"], out["meeting"]["n_parts"], out["meeting"]["n_holes"]) == (14.0, 1, 2)
 
 
+def test_dissolve_cuts_edges_where_members_meet(spark):
+    big = R.polygon([(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)])
+    shapes = {
+        "overlap": [R.square(0, 0), R.square(0.5, 0.5)],
+        "extra vertex": [R.polygon([(0, 0), (1, 0), (1, 0.3), (1, 1), (0, 1), (0, 0)]), R.square(1, 0)],
+        "nested": [big, R.square(1, 1)],
+        "equal": [R.square(0, 0), R.square(0, 0), R.square(1, 0)],
+        "filled hole": [R.polygon([(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(1, 1), (3, 1), (3, 3), (1, 3), (1, 1)]),
+                        R.polygon([(0.5, 0.5), (2, 0.5), (2, 3.5), (0.5, 3.5), (0.5, 0.5)])],
+        "cross": [R.polygon([(0, 1), (3, 1), (3, 2), (0, 2), (0, 1)]), R.polygon([(1, 0), (2, 0), (2, 3), (1, 3), (1, 0)])],
+    }
+    rows = [{"g": g, "geometry": s} for g, members in shapes.items() for s in members]
+    out = dissolve(R.table(spark, ["g", "geometry"], rows, {"geometry": R.GEOMETRY}), ["g"], "geometry", 2154)
+    got = {r["g"]: (round(r["area"], 9), round(r["perimeter"], 9), r["n_parts"], r["n_holes"]) for r in out.collect()}
+    assert got == {"overlap": (1.75, 6, 1, 0), "extra vertex": (2, 6, 1, 0), "nested": (16, 16, 1, 0),
+                   "equal": (2, 6, 1, 0), "filled hole": (14, 22, 1, 1), "cross": (5, 12, 1, 0)}
+
+
+def test_union_of_random_triangles_covers_their_points():
+    rng = np.random.default_rng(4)
+    corners = rng.random((60, 3, 2)) * 10 + np.array([6.5e5, 6.8e6])
+    u, v = corners[:, 1] - corners[:, 0], corners[:, 2] - corners[:, 0]
+    clockwise = u[:, 0] * v[:, 1] - u[:, 1] * v[:, 0] < 0
+    corners[clockwise] = corners[clockwise][:, ::-1]
+    edges = np.concatenate([np.hstack([corners[:, k], corners[:, (k + 1) % 3]]) for k in range(3)])
+
+    def inside(edges, x, y):
+        a, b = edges[:, :2], edges[:, 2:]
+        crossed = (a[:, 1] > y) != (b[:, 1] > y)
+        at = a[crossed, 0] + (y - a[crossed, 1]) * (b[crossed, 0] - a[crossed, 0]) / (b[crossed, 1] - a[crossed, 1])
+        return (at > x).sum() % 2 == 1
+
+    outline = union_outline(edges, np.ones(len(edges)))
+    points = rng.random((3000, 2)) * 12 - 1 + np.array([6.5e5, 6.8e6])
+    for x, y in points:
+        assert inside(outline, x, y) == any(inside(edges[k::60], x, y) for k in range(60))
+
+
+def test_borders_with_other_vertices_are_shared(spark):
+    rows = [{"code": "a", "geometry": R.polygon([(0, 0), (1, 0), (1, 0.3), (1, 1), (0, 1), (0, 0)])},
+            {"code": "b", "geometry": R.polygon([(1, 0), (9, 0), (9, 8), (1, 8), (1, 0)])},
+            {"code": "c", "geometry": R.polygon([(0, 1), (1, 1), (1, 6.5), (0, 1)])},
+            {"code": "d", "geometry": R.polygon([(9, 8), (10, 8), (10, 9), (9, 8)])},
+            {"code": "e", "geometry": R.polygon([(0.25, -0.25), (0.75, 0.25), (0.75, -0.25), (0.25, -0.25)])}]
+    table = R.table(spark, ["code", "geometry"], rows, {"geometry": R.GEOMETRY})
+    got = {(r["code_a"], r["code_b"]): round(r["shared_length"], 9) for r in shared_borders(table, "code", "geometry").collect()}
+    assert got == {("a", "b"): 1, ("a", "c"): 1, ("b", "c"): 5.5}
+
+
 def test_dissolve_area_is_sum_of_members(spark, sf01):
     from territoria.functions.geo import polygon_area_sql
     from territoria.plans.geography import load_commune_reference
