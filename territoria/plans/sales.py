@@ -21,7 +21,7 @@ from territoria.functions.codes import pad_code
 from territoria.functions.geo import WGS84, make_point
 from territoria.functions.numbers import decimal_text
 from territoria.operators.quality import compare_tables
-from territoria.operators.spatial import nearest_neighbour_mean
+from territoria.operators.neighbours import nearest_neighbour_mean
 from territoria.plans.geography import HIERARCHY, commune_lookup, load_commune_attributes, load_commune_reference
 from territoria.session import work_dir
 from territoria.sources.raw import read_raw

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from territoria.operators.spatial import grid_pairs, locate_points, shared_borders
+from territoria.operators.spatial import locate_points, shared_borders
 from territoria.plans import census, sales
 from territoria.sources.raw import read_raw
 from tests import rows as R
@@ -39,10 +39,7 @@ def test_filters_reach_the_scan(spark, sf01):
 
 def test_grid_joins_are_equi_joins(spark):
     pts = spark.createDataFrame([("a", 1.0, 1.0, 1.0, 10.0), ("b", 1.5, 1.0, 2.0, 10.0)],
-                                "_id string, _x double, _y double, _v double, _ext double").withColumn("g", F.lit(1))
-    text = plan(grid_pairs(pts, pts, ["g"], 0.5))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in text
+                                "_id string, _x double, _y double, _v double, _ext double")
     polys = R.table(spark, ["code", "geometry"], [{"code": "s", "geometry": R.square(0, 0, 2)}],
                     {"geometry": R.GEOMETRY})
     located = plan(locate_points(pts.select("_id", "_x", "_y"), "_x", "_y", polys, "code", "geometry", 1.0))

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from territoria.operators.spatial import nearest_neighbour_mean
+from territoria.operators.neighbours import nearest_neighbour_mean
 from territoria.plans import census, geography, sales
 
 points = st.lists(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from territoria.plans import geography, sales
-from territoria.operators.spatial import nearest_neighbour_mean
+from territoria.operators.neighbours import nearest_neighbour_mean
 from tests import rows as R
 
 
