@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from territoria.plans import census, geography, income, labour, outlines, places, sales
 from territoria.sources.delimited import read_delimited
 from territoria.sources.json_docs import read_json_documents
+from territoria.sources.shapefile import read_shapefiles
 from territoria.sources.raw import RAW_TABLES, dev_name, read_raw, read_source
 from territoria.sources.sink import count_rows, is_complete, write_table
 from territoria.session import work_dir
 
-STATUS_SCHEMA = "table_name string, status string, n_rows bigint"
+FORMATS = ("parquet", "csv", "json", "shape")
+STATUS_SCHEMA = "table_name string, file_format string, status string, n_rows bigint"
+MANIFEST_SCHEMA = "name string, path string, file_format string, delimiter string, production_only boolean"
 
 
 @dataclass
@@ -29,7 +32,7 @@ class Source:
     """One entry of the source manifest."""
     name: str
     path: str
-    format: str = "parquet"          # parquet, csv, json or shapefile
+    format: str = "parquet"          # parquet, csv, json or shape
     options: dict = field(default_factory=dict)
     production_only: bool = False
     dev_path: str | None = None      # development sample, when it differs
@@ -43,12 +46,34 @@ def read_entry(spark: SparkSession, source: Source, production: bool) -> DataFra
         return read_delimited(spark, path, **source.options)
     if source.format == "json":
         return read_json_documents(spark, path, **source.options)
-    if source.format == "shapefile":
-        from territoria.sources.shapefile import read_shapefiles
+    if source.format == "shape":
         return read_shapefiles(spark, path, **source.options)
     raise ValueError(f"unknown source format {source.format!r} for {source.name}")
 
 
+def read_manifest(spark: SparkSession, path: str) -> list[Source]:
+    """The entries of a manifest: a JSON array of objects with name, path,
+    file_format ('csv', 'json', 'shape' or 'parquet'), delimiter (of 'csv'; a comma
+    if missing) and production_only (false if missing).  A relative path starts
+    at the manifest's folder.
+
+    Every entry is checked before any is loaded: an unknown format, a missing
+    name or path, or a repeated name is an error.
+    """
+    entries = spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path).collect()
+    sources = []
+    for entry in entries:
+        if not entry["name"] or not entry["path"] or entry["name"] in {s.name for s in sources}:
+            raise ValueError(f"manifest {path}: an entry lacks a name or path, or repeats one: {entry.asDict()}")
+        if entry["file_format"] not in FORMATS:
+            raise ValueError(f"unknown source format {entry['file_format']!r} for {entry['name']}")
+        # Fields may hold line breaks, so files aren't split; large sources come in several files.
+        options = {"sep": entry["delimiter"] or ",", "multi_line": True} if entry["file_format"] == "csv" else {}
+        sources.append(Source(entry["name"], os.path.join(os.path.dirname(path), entry["path"]), entry["file_format"], options,
+                              bool(entry["production_only"])))
+    return sources
+
+
 def ingest_sources(spark: SparkSession, manifest: list[Source], raw_dir: str,
                    production: bool = True) -> DataFrame:
     """Load each manifest entry into the raw layer unless its output is complete.
@@ -61,12 +86,12 @@ def ingest_sources(spark: SparkSession, manifest: list[Source], raw_dir: str,
         name = source.name if production else dev_name(source.name)
         out = os.path.join(raw_dir, name)
         if not production and source.production_only:
-            statuses.append((source.name, "skipped", None))
+            statuses.append((source.name, source.format, "skipped", None))
         elif is_complete(spark, out):
-            statuses.append((source.name, "skipped", count_rows(spark, out)))
+            statuses.append((source.name, source.format, "skipped", count_rows(spark, out)))
         else:
             write_table(read_entry(spark, source, production), out)
-            statuses.append((source.name, "loaded", count_rows(spark, out)))
+            statuses.append((source.name, source.format, "loaded", count_rows(spark, out)))
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
@@ -260,7 +285,9 @@ def write_dev_samples(spark: SparkSession, raw_dir: str, dev_dir: str, departeme
 
 def development_build(spark: SparkSession, raw_dir: str, dev_dir: str, departement: str = "34") -> DataFrame:
     """Build every prepared table from the development samples.  Samples and
-    tables live in `dev_dir`, apart from those of a full build."""
+    tables live in a folder per department in `dev_dir`, apart from each other
+    and from those of a full build."""
+    dev_dir = os.path.join(dev_dir, departement)
     write_dev_samples(spark, raw_dir, dev_dir, departement)
     return Builder(spark, raw_dir, os.path.join(dev_dir, "prepared"), dev_dir).build()
 
@@ -275,4 +302,4 @@ def run_build_all_tables(spark: SparkSession, raw_dir: str, out_dir: str | None
 
 def run_raw_sources_ingest(spark: SparkSession, raw_dir: str, layer_dir: str | None = None) -> DataFrame:
     layer_dir = layer_dir or work_dir(spark, "raw_layer", fresh=True)
-    return ingest_sources(spark, parquet_manifest(raw_dir), layer_dir, production=True)
+    return ingest_sources(spark, parquet_manifest(raw_dir), layer_dir, production=True).drop("file_format")
