@@ -23,13 +23,12 @@ COMPARED = 1 << 22
 
 
 class Cells:
-    """Cuts the plane at medians of the points `x`, `y` into about `count` cells."""
+    """Cuts space at medians of `points`, a row per axis, into about `count` cells."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, count: float):
+    def __init__(self, points: np.ndarray, count: float):
         self.nodes: list[list] = []  # axis, cut and both halves; axis -1: the number of a cell
         self.count = 0
-        points = np.stack([x, y])
-        todo = [(np.arange(len(x)), count, None, 0)]
+        todo = [(np.arange(points.shape[1]), count, None, 0)]
         while todo:
             rows, count, parent, half = todo.pop()
             if parent:
@@ -46,10 +45,11 @@ class Cells:
             self.nodes.append(node)
             todo += [(rows[lower], count / 2, node, 2), (rows[~lower], count / 2, node, 3)]
 
-    def reached(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and cell, for every cell within `reach` of a point; its own cell is one of them."""
-        points, found, cells = np.stack([x, y]), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        todo = [(0, np.arange(len(x)), np.zeros((2, len(x))))]
+    def reached(self, points: np.ndarray, reach: np.ndarray, order: float = 2) -> tuple[np.ndarray, np.ndarray]:
+        """Point and cell, for every cell within `reach` of a point by the norm of
+        this `order`; its own cell is one of them."""
+        found, cells = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        todo = [(0, np.arange(points.shape[1]), np.zeros(points.shape))]
         while todo:
             node, rows, gap = todo.pop()
             axis, cut, low, high = self.nodes[node]
@@ -62,7 +62,7 @@ class Cells:
                 # `gap` is how far the half lies from the point along each axis.
                 apart = gap.copy()
                 apart[axis, beyond] = np.abs(at - cut)[beyond]
-                near = ~beyond | (np.hypot(*apart) <= reach[rows] * (1 + 1e-12))
+                near = ~beyond | (np.linalg.norm(apart, order, axis=0) <= reach[rows] * (1 + 1e-12))
                 if near.any():
                     todo.append((child, rows[near], apart[:, near]))
         return np.concatenate(found), np.concatenate(cells)
@@ -135,9 +135,9 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
     if sizes:
         for r in lowest.where(F.pmod(F.xxhash64("_id"), F.lit(every)) == 0).select("_g", "_x", "_y").toLocalIterator():
             drawn.setdefault(r["_g"], []).append((r["_x"], r["_y"]))
-    cells = {g: Cells(*np.array(drawn[g]).T, min(n / CELL_POINTS, len(drawn[g]) / SAMPLE_PER_CELL))
+    cells = {g: Cells(np.array(drawn[g]).T, min(n / CELL_POINTS, len(drawn[g]) / SAMPLE_PER_CELL))
              for g, n in sizes.items() if g in drawn}
-    whole = Cells(np.zeros(0), np.zeros(0), 1)
+    whole = Cells(np.zeros((2, 0)), 1)
 
     def visit(batches, away: bool):
         for batch in batches:
@@ -147,7 +147,7 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
             rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for g in np.unique(group):
                 own = np.flatnonzero(group == g)
-                row, cell = cells.get(g, whole).reached(x[own], y[own], reach[own])
+                row, cell = cells.get(g, whole).reached(np.stack([x[own], y[own]]), reach[own])
                 rows.append(own[row])
                 found.append(cell)
             row, cell = np.concatenate(rows), np.concatenate(found).astype(np.int32)

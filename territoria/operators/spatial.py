@@ -293,6 +293,36 @@ def locate_points(points: DataFrame, px: str, py: str, polygons: DataFrame,
             .drop("_edges"))
 
 
+def within_distance(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """Every pair of a point and a site (both with x, y) at most `radius` apart: the
+    columns of both but the site's position, and their distance.  Sites meet the
+    points of the nine grid cells around them."""
+    side = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
+    around = (sites.withColumn("_i", side).withColumn("_j", side)
+              .withColumn("_cx", F.floor(F.col("x") / radius) + F.col("_i"))
+              .withColumn("_cy", F.floor(F.col("y") / radius) + F.col("_j"))
+              .withColumnsRenamed({"x": "_sx", "y": "_sy"}).drop("_i", "_j"))
+    distance = F.sqrt(F.pow(F.col("x") - F.col("_sx"), 2) + F.pow(F.col("y") - F.col("_sy"), 2))
+    return (points.withColumn("_cx", F.floor(F.col("x") / radius)).withColumn("_cy", F.floor(F.col("y") / radius))
+            .join(around, ["_cx", "_cy"]).withColumn("distance", distance)
+            .where(F.col("distance") <= radius).drop("_cx", "_cy", "_sx", "_sy"))
+
+
+def near_polygons(points: DataFrame, polygons: DataFrame, key: str, geom_col: str, radius: float) -> DataFrame:
+    """The points (with x, y) inside each polygon or at most `radius` from its
+    outline, with the polygon's `key`.  Both meet in a grid over the polygons' boxes."""
+    cell = 5 * radius
+
+    def covered(axis: str):
+        at = F.expr(f"transform(flatten(flatten({geom_col}.parts)), v -> v.{axis})")
+        return F.explode(F.sequence(F.floor((F.array_min(at) - radius) / cell), F.floor((F.array_max(at) + radius) / cell)))
+
+    cells = polygons.withColumn("_cx", covered("x")).withColumn("_cy", covered("y")).select(key, "_cx", "_cy")
+    found = (points.withColumn("_cx", F.floor(F.col("x") / cell)).withColumn("_cy", F.floor(F.col("y") / cell))
+             .join(cells, ["_cx", "_cy"]).drop("_cx", "_cy").join(polygons.select(key, geom_col), key))
+    return found.where(contains("x", "y", geom_col) | (distance_to_outline("x", "y", geom_col) <= radius)).drop(geom_col)
+
+
 def distance_to_outline(px: str, py: str, geom_col: str):
     """Column: planar distance from a point to the nearest edge of a polygon."""
     return F.expr(boundary_distance_sql(polygon_edges_sql(geom_col), px, py))

@@ -41,30 +41,42 @@ def population_density(commune_ref: DataFrame) -> DataFrame:
         F.when(area != 0, F.col("population") / area).alias("density"))
 
 
-def department_outlines(communes: DataFrame, commune_ref: DataFrame) -> DataFrame:
-    """Merged outline of each department's current communes (districts lie
-    inside their city and are left out)."""
+def department_members(communes: DataFrame, commune_ref: DataFrame) -> DataFrame:
+    """Outlines of each department's current communes (districts lie inside their
+    city and are left out)."""
     current = (communes.where(F.col("type") == "commune-actuelle")
                .select(pad_code("code", 5).alias("code_commune")).distinct())
-    members = (commune_ref.where(F.col("code_departement").isNotNull() & F.col("commune_contour").isNotNull())
-               .select("code_commune", "code_departement", "commune_contour").distinct()
-               .join(current, "code_commune", "left_semi")
-               .dropDuplicates(["code_departement", "code_commune"]))
+    return (commune_ref.where(F.col("code_departement").isNotNull() & F.col("commune_contour").isNotNull())
+            .select("code_commune", "code_departement", "commune_contour").distinct()
+            .join(current, "code_commune", "left_semi")
+            .dropDuplicates(["code_departement", "code_commune"]))
+
+
+def department_outlines(communes: DataFrame, commune_ref: DataFrame) -> DataFrame:
+    """Merged outline of each department."""
+    members = department_members(communes, commune_ref)
     merged = dissolve(members, ["code_departement"], "commune_contour", LAMBERT93)
     counts = members.groupBy("code_departement").agg(F.countDistinct("code_commune").alias("n_communes"))
     return merged.join(counts, "code_departement")
 
 
-def scot_outlines(scot_members: DataFrame, commune_ref: DataFrame) -> DataFrame:
-    keys = ["id_scot", "siren_epci", "scot"]
-    no_siren = F.lit("")  # stands for a missing SIREN while groups are joined
+SCOT_KEYS = ["id_scot", "siren_epci", "scot"]
+
+
+def scot_member_outlines(scot_members: DataFrame, commune_ref: DataFrame) -> DataFrame:
+    """Outlines of each planning area's communes; a missing SIREN is ''."""
     outlines = (commune_ref.where(F.col("commune_contour").isNotNull())
                 .select("code_commune", "commune_contour").dropDuplicates(["code_commune"]))
-    members = (scot_membership(scot_members).withColumn("siren_epci", F.coalesce("siren_epci", no_siren))
-               .select(*keys, "code_commune").distinct().join(outlines, "code_commune"))
+    return (scot_membership(scot_members).withColumn("siren_epci", F.coalesce("siren_epci", F.lit("")))
+            .select(*SCOT_KEYS, "code_commune").distinct().join(outlines, "code_commune"))
+
+
+def scot_outlines(scot_members: DataFrame, commune_ref: DataFrame) -> DataFrame:
+    keys = SCOT_KEYS
+    members = scot_member_outlines(scot_members, commune_ref)
     merged = dissolve(members, keys, "commune_contour", LAMBERT93)
     counts = members.groupBy(*keys).agg(F.countDistinct("code_commune").alias("n_members"))
-    return merged.join(counts, keys).withColumn("siren_epci", F.nullif("siren_epci", no_siren))
+    return merged.join(counts, keys).withColumn("siren_epci", F.nullif("siren_epci", F.lit("")))
 
 
 def commune_neighbours(boundaries: DataFrame) -> DataFrame:
@@ -102,7 +114,8 @@ def postal_clusters(postal_codes: DataFrame) -> DataFrame:
     return members.join(sizes, "cluster_id").select("code_commune", "cluster_id", "cluster_size")
 
 
-def _project(df: DataFrame, lon: str, lat: str) -> DataFrame:
+def project(df: DataFrame, lon: str, lat: str) -> DataFrame:
+    """Add the Lambert-93 metres `_px`, `_py` of a position in degrees."""
     x, y = lambert93_from_degrees(F.col(lon), F.col(lat))
     return df.withColumn("_px", x).withColumn("_py", y)
 
@@ -110,16 +123,16 @@ def _project(df: DataFrame, lon: str, lat: str) -> DataFrame:
 def position_outside_outline(commune_ref: DataFrame) -> DataFrame:
     rows = (commune_ref.where(F.col("commune_latitude").isNotNull() & F.col("commune_contour").isNotNull())
             .select("code_commune", "commune_latitude", "commune_longitude", "commune_contour"))
-    rows = _project(rows, "commune_longitude", "commune_latitude")
+    rows = project(rows, "commune_longitude", "commune_latitude")
     return (rows.withColumn("_in", contains("_px", "_py", "commune_contour"))
             .withColumn("distance_m", distance_to_outline("_px", "_py", "commune_contour"))
             .where(~F.col("_in") & (F.col("distance_m") > 0))
             .select("code_commune", "commune_latitude", "commune_longitude", "distance_m"))
 
 
-def _locate_positions(positions: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
+def locate_positions(positions: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
     """Distinct positions (lon, lat) with the array of outline codes containing them."""
-    pts = _project(positions.select("lon", "lat").distinct(), "lon", "lat")
+    pts = project(positions.select("lon", "lat").distinct(), "lon", "lat")
     return (locate_points(pts, "_px", "_py", outlines, key, "geometry", LOCATE_CELL_M)
             .groupBy("lon", "lat").agg(F.array_sort(F.collect_set(key)).alias("found")))
 
@@ -129,14 +142,14 @@ def sales_outside_commune(sales: DataFrame, boundaries: DataFrame) -> DataFrame:
     positioned = sales.where(F.col("geopoint").isNotNull()).select(
         "id_mutation", "millesime", "code_commune",
         F.col("geopoint.x").alias("lon"), F.col("geopoint.y").alias("lat"))
-    found = _locate_positions(positioned, outlines, "code_commune")
+    found = locate_positions(positioned, outlines, "code_commune")
     placed = (positioned.join(found, ["lon", "lat"], "left")
               .withColumn("found_commune",
                           F.when(F.array_contains("found", F.col("code_commune")), F.col("code_commune"))
                           .otherwise(F.element_at("found", 1))))
     outside = placed.where(F.col("found_commune").isNull() | (F.col("found_commune") != F.col("code_commune")))
     declared = outlines.withColumnRenamed("geometry", "_declared")
-    outside = _project(outside.join(declared, "code_commune", "left"), "lon", "lat")
+    outside = project(outside.join(declared, "code_commune", "left"), "lon", "lat")
     return outside.select("id_mutation", "millesime", "code_commune", "found_commune",
                           F.when(F.col("_declared").isNotNull(),
                                  distance_to_outline("_px", "_py", "_declared")).alias("distance_m"))
@@ -150,7 +163,7 @@ def price_by_iris(sales: DataFrame, boundaries: DataFrame) -> DataFrame:
                     .groupBy(F.col("geopoint.x").alias("lon"), F.col("geopoint.y").alias("lat"),
                              F.year("millesime").alias("year"))
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("prix_m2").alias("s")))
-    found = _locate_positions(per_position, iris, "code_iris")
+    found = locate_positions(per_position, iris, "code_iris")
     return (per_position.join(found, ["lon", "lat"])
             .withColumn("code_iris", F.element_at("found", 1))
             .groupBy("code_iris", "year")

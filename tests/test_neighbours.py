@@ -33,9 +33,9 @@ def test_a_far_point_hardly_adds_visits():
     x, y = rng.random(4000), rng.random(4000)
 
     def visits(x, y):
-        cells = Cells(x, y, 64)
+        cells = Cells(np.stack([x, y]), 64)
         apart = np.sqrt((x - x[:, None]) ** 2 + (y - y[:, None]) ** 2)
-        return len(cells.reached(x, y, np.partition(apart, 3, axis=1)[:, 3])[0]), cells.count
+        return len(cells.reached(np.stack([x, y]), np.partition(apart, 3, axis=1)[:, 3])[0]), cells.count
 
     (before, count), (after, same) = visits(x, y), visits(np.append(x, 1e7), np.append(y, 1e7))
     assert count == same == 64
