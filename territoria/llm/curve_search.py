@@ -29,6 +29,8 @@ WINDOW = 0.1
 SAMPLE = 10_000
 LARGEST_BLOCK = 1 << 16
 SEED = 20
+# Decimals of the cosine that count.
+DIGITS = 12
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -108,12 +110,17 @@ def _compare(k: int):
         names, units = names[order], _units(matrix(near.column("vector")))[order]
         rows, scores = [], []
         for part in np.array_split(_units(matrix(asking.column("query"))), -(-len(asking) * len(near) // 4_000_000)):
-            cosines = part @ units.T
-            top = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
-            rows.append(names[top])
-            scores.append(np.take_along_axis(cosines, top, axis=1))
+            # Equal directions must tie whatever the last bits of their products are.
+            cosines = np.round(part @ units.T, DIGITS)
+            least = -np.partition(-cosines, kept - 1, axis=1)[:, kept - 1:kept]
+            row, near = np.nonzero(cosines >= least)
+            score = cosines[row, near]
+            order = np.lexsort((near, -score, row))
+            top = order[np.arange(len(row)) - np.searchsorted(row, row) < kept]
+            rows.append(names[near[top]])
+            scores.append(score[top])
         return pa.table({"asker": np.repeat(asking.column("asker").to_numpy(), kept),
-                         "point": np.concatenate(rows).ravel(), "score": np.concatenate(scores).ravel()})
+                         "point": np.concatenate(rows), "score": np.concatenate(scores)})
     return run
 
 

@@ -326,7 +326,10 @@ def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without near duplicates: of each group of connected
-    documents the one with the smallest doc_id stays, whole and unchanged."""
-    groups = similar_documents(docs)
-    kept = groups.where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    documents the one with the smallest doc_id stays, whole and unchanged.
+
+    Rows without a doc_id can't be told apart and all stay.  Rows that share a
+    doc_id stay or go together.
+    """
+    groups = similar_documents(docs.where("doc_id is not null"))
+    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.tables import read_table
+from territoria.llm.tables import free_name, read_table
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -107,14 +107,16 @@ def _random_spans(text: Column, ratios: list[float], known: Column) -> Column:
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
     def looks_random(span: Column) -> Column:
-        size = span["end"] - span["start"]
-        run = F.substring(text, span["start"] + 1, size)
+        pairs = span["end"] - span["start"] - 1
+        run = F.split(F.substring(text, span["start"] + 1, pairs + 1), "")
 
-        def code(k: Column) -> Column:
-            return F.ascii(F.substring(run, k, F.lit(1))) - _FIRST
-        total = F.aggregate(F.sequence(F.lit(1), size - 1), F.lit(0.0),
-                            lambda sum_, k: sum_ + F.get(table, code(k) * _CHARS + code(k + 1)))
-        return total >= LEAST_RATIO * (size - 1)
+        def mean_ratio(codes: Column) -> Column:
+            each = F.zip_with(F.slice(codes, F.lit(1), pairs), F.slice(codes, F.lit(2), pairs),
+                              lambda a, b: F.get(table, a * _CHARS + b))
+            return F.aggregate(each, F.lit(0.0), lambda sum_, ratio: sum_ + ratio) / pairs
+        # The run is cut into characters once, as the one element that is transformed.
+        codes = F.array(F.transform(run, lambda c: F.ascii(c) - _FIRST))
+        return F.get(F.transform(codes, mean_ratio), F.lit(0)) >= LEAST_RATIO
 
     free = F.filter(_spans(text, KEY_RUN, 3),
                     lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
@@ -139,8 +141,11 @@ def span_text(spans: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The rows of `docs` with every secret in `text` replaced by `mark`; n_chars follows."""
+    """The rows of `docs` with every secret in `text` replaced by `mark`; n_chars
+    follows, and all other columns stay as they are."""
     text = F.col("text")
+    aside = {c: free_name(docs, c) for c in docs.columns if c.lower() in ("base_spans", "all_spans")}
+    columns, types, docs = docs.columns, docs.schema, docs.withColumnsRenamed(aside)
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -151,10 +156,10 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     clean = F.aggregate("all_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step,
                         lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
     found = find_secrets(docs).withColumn("text", F.when(F.size("all_spans") > 0, clean).otherwise(text))
-    if "n_chars" in docs.columns:
+    if "n_chars" in columns:
         found = found.withColumn("n_chars", F.when(F.size("all_spans") > 0, F.length("text"))
-                                 .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+                                 .otherwise(F.col("n_chars")).cast(types["n_chars"].dataType))
+    return found.select(*[F.col(aside.get(c, c)).alias(c) for c in columns])
 
 
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:

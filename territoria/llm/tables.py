@@ -17,12 +17,15 @@ from territoria.session import work_dir
 SLICE_BYTES = 4 << 20
 BROADCAST_ROWS = 1_000_000
 BATCH_ROWS = 1_500
+ROW_GROUP_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of `folder`.  Texts are long, so the session also hands fewer rows
-    at a time to Python, which keeps the memory of its workers low."""
+    """A table of `folder`.  Texts are long, so from here on the session hands fewer
+    rows at a time to Python and writes smaller row groups, each of which a task
+    holds in memory until it is full."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("parquet.block.size", ROW_GROUP_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -40,6 +43,14 @@ def light_side(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, or a longer one that `df` has no column of."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0

@@ -42,13 +42,14 @@ BLOCK_IDS = 1 << 20
 LEAST_COUNT = 12
 LEAST_GAIN = 0.02
 _SLOTS = 16
+_COUNTED_SLOTS = 20
 
 COLUMNS = ("shard int, block int, shard_start long, doc_ids array<long>, doc_ends array<long>, base long, "
            "rules binary, rule_lengths binary, symbols binary")
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
+def _slot(pairs: np.ndarray, bits: int = _SLOTS) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -63,7 +64,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(base, np.uint32)
     while len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        found, counts = np.unique(pairs, return_counts=True)
+        # Only pairs whose hash slot is full enough can be frequent; the others need no sorting.
+        counted = _slot(pairs, _COUNTED_SLOTS)
+        full = np.bincount(counted.view(np.int64), minlength=1 << _COUNTED_SLOTS) >= LEAST_COUNT
+        found, counts = np.unique(pairs[full[counted]], return_counts=True)
         often = counts >= LEAST_COUNT
         found = found[often][np.argsort(counts[often], kind="stable")]
         table = np.zeros(1 << _SLOTS, np.uint64)

@@ -1 +1 @@
-from tests.conftest import spark  # the session of the other tests
+from tests.conftest import sf01, spark  # the session and tables of the other tests
