@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from territoria.llm.tables import free_name, held_out, read_table, text_slices
+from territoria.llm.tables import held_out, read_table, text_slices, without_texts
 
 FEATURES = 1 << 12
 CENTROIDS = 3
@@ -156,9 +156,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """The rows of `docs` written in a known language, unchanged."""
-    found = fit_languages(docs).predict(F.col("text"))
-    name = free_name(docs, "found")
-    return docs.withColumn(name, found).where(~F.col(name)["rejected"]).drop(name)
+    return without_texts(docs, fit_languages(docs).predict(F.col("text"))["rejected"])
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:

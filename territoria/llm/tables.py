@@ -43,6 +43,16 @@ def light_side(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def without_texts(docs: DataFrame, rejected: Column) -> DataFrame:
+    """The rows of `docs` whose text is not `rejected`, which must depend on the
+    text alone.  The texts are judged first, by themselves, so that no task
+    holds whole rows, a Python worker's data and an output file at once."""
+    hashes = {free_name(docs, "h1"): F.xxhash64("text"), free_name(docs, "h2"): F.hash("text")}
+    judged = stored(docs.select(*[h.alias(n) for n, h in hashes.items()], rejected.alias("rejected")), "judged_texts")
+    gone = stored(judged.where("rejected").drop("rejected").distinct(), "rejected_texts")
+    return docs.withColumns(hashes).join(light_side(gone), list(hashes), "left_anti").select(*docs.columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, or a longer one that `df` has no column of."""
     taken = {c.lower() for c in df.columns}

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from territoria.llm.tables import free_name, held_out, light_side, read_table, stored
+from territoria.llm.tables import held_out, light_side, read_table, stored, without_texts
 
 # Stems of common insults, by kind.
 WORD_LISTS = {
@@ -220,8 +220,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stems = learn_stems(training_rows(docs, labels))
     cast = votes(F.col("text"), stems)
     model = fit_toxicity(docs.select("doc_id", cast.alias("votes")), labels, stems)
-    name = free_name(docs, "votes")
-    return docs.withColumn(name, cast).where(model.score_votes(F.col(name)) < 0.5).drop(name)
+    return without_texts(docs, model.score_votes(cast) >= 0.5)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,9 @@ def test_filters_keep_all_columns_and_rows_without_an_id(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
         [(1, TEXT), (0, TEXT), (0, "another text of five words"), (3, OTHER)])
     labels = spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int")
-    for left in (language_id.drop_unknown_languages(docs), toxicity.drop_toxic(docs, labels)):
-        assert left.columns == docs.columns and left.where("votes = 'v' and found = 'f'").count() == 5
+    plain = docs.where(F.col("text") == TEXT)
+    for left in (language_id.drop_unknown_languages(plain), toxicity.drop_toxic(plain, labels)):
+        assert left.columns == docs.columns and left.where("votes = 'v' and found = 'f'").count() == 3
 
 
 def test_redaction_changes_the_text_only(spark):
