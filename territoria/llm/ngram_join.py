@@ -15,11 +15,12 @@ The job, in order:
 2. Set aside the classes with too many shingles of their own to be similar to
    anything.  Counting a hash slice of the shingles proves that for most, and
    counting all shingles of the rest for most others.
-3. Index the segments of the rest and compare each set with the smallest
-   member of every index entry it falls into.
-4. Compare the members of an entry that remain unconnected with each other,
-   unless their overlap with that smallest member proves them dissimilar.
-5. Connect the links; every document gets the smallest id it can reach.
+3. Index the segments of the rest.  In each of a few rounds, compare every set
+   with one member of the largest component it shares an entry with, and
+   connect what is similar.
+4. Compare all members of an entry that remain unconnected with each other,
+   unless a few bits of both prove them dissimilar.
+5. Every document gets the smallest id it can reach.
 
 Shingles are 64-bit hashes; set sizes and similarities are counted exactly on
 them.  Texts without a word have an empty set and link with nothing, texts of
@@ -45,6 +46,9 @@ WORDS = 5
 PERCENT = 80
 # An index entry with more sets than this is left out by sets that can afford it.
 CROWDED = 48
+# Rounds in which a set is compared with one other, before the rest is compared in full.
+ROUNDS = 2
+PARITY_WORDS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -209,16 +213,25 @@ def index_entries(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return np.concatenate(entries), np.concatenate(segments), room
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """`PARITY_WORDS` words of bits, each telling whether an odd number of shingles
+    fell on it.  Two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((tokens % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _candidate_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
+                sets = shingle_sets(texts, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), _lists(shingle_sets(texts, words))],
-                    ["doc_id", "shingles"])
+                    [batch.column("doc_id").slice(start, len(texts)), _lists(sets),
+                     _lists([parity_bits(s) for s in sets])], ["doc_id", "shingles", "parity"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (rows.join(light_side(chosen), "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
+    return (rows.join(light_side(chosen), "doc_id", "left_semi")
+            .mapInArrow(run, "doc_id long, shingles array<long>, parity array<long>")
             .withColumn("size", F.size("shingles")))
 
 
@@ -231,69 +244,97 @@ def _index(sets: DataFrame) -> DataFrame:
                 n = len(entries)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, doc_id)), pa.array(entries.view(np.int64)), pa.array(segments),
-                     pa.array(np.full(n, room, np.int64))], ["doc_id", "entry", "segment", "room"])
+                     pa.array(np.full(n, room, np.int64))],
+                    ["doc_id", "entry", "segment", "room"])
 
     return sets.select("doc_id", "shingles").mapInArrow(
         run, "doc_id long, entry long, segment long, room long")
 
 
 def _shared_entries(index: DataFrame) -> DataFrame:
-    """Entries of several sets with their smallest member.  Crowded ones keep
-    only the sets that cannot spare them."""
-    heads = (index.groupBy("entry").agg(F.count("*").alias("sets"), F.min("doc_id").alias("head"))
-             .where("sets > 1"))
-    shared = stored(index.join(heads, "entry").withColumn("crowded", F.col("sets") > CROWDED), "shared_entries")
+    """Entries of several sets with their members (`entry`, `doc_id`) and the
+    smallest of these, `head`.  Crowded ones keep only the sets that cannot
+    spare them."""
+    several = (index.groupBy("entry").agg(F.count("*").alias("sets"), F.min("doc_id").alias("head"))
+               .where("sets > 1"))
+    shared = stored(index.join(several, "entry").withColumn("crowded", F.col("sets") > CROWDED), "shared_entries")
     bound = (shared.where("crowded").groupBy("doc_id")
-             .agg((2 * F.count_distinct("segment") > F.min("room")).alias("bound")))
-    pairs = shared.where("doc_id <> head").groupBy("head", "doc_id").agg(F.min("crowded").alias("crowded"))
-    kept = pairs.where("crowded").join(light_side(stored(bound.where("bound"), "bound_sets")), "doc_id", "left_semi")
-    return pairs.where("not crowded").unionByName(kept).select("head", "doc_id")
+             .agg((2 * F.count_distinct("segment") > F.min("room")).alias("bound"))
+             .where("bound").select("doc_id"))
+    columns = ["entry", "doc_id", "head"]
+    kept = shared.where("crowded").join(light_side(stored(bound, "bound_sets")), "doc_id", "left_semi")
+    return shared.where("not crowded").select(*columns).unionByName(kept.select(*columns))
 
 
 def _similar(size_a, size_b, overlap):
     return 100 * overlap >= PERCENT * (size_a + size_b - overlap)
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlap of each pair (`head`, `doc_id`)."""
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (`head`, `doc_id`) that are similar, as edges."""
     heads = sets.select(F.col("doc_id").alias("head"), F.col("shingles").alias("others"),
                         F.col("size").alias("head_size"))
+    overlap = F.size(F.array_intersect("shingles", "others"))
     return (pairs.join(sets, "doc_id").join(heads, "head")
-            .select("head", "doc_id", "size", "head_size",
-                    F.size(F.array_intersect("shingles", "others")).alias("overlap")))
+            .where(_similar(F.col("size"), F.col("head_size"), overlap))
+            .select(F.col("head").alias("src"), F.col("doc_id").alias("dst")))
 
 
-def _links(pairs: DataFrame) -> DataFrame:
-    return (pairs.where(_similar(F.col("size"), F.col("head_size"), F.col("overlap")))
-            .select(F.col("head").alias("src"), F.col("doc_id").alias("dst")))
+def _open_entries(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of those entries whose sets are not all connected, with their
+    `component` and the entry's largest one, `main`."""
+    parts = (members.select("entry", "doc_id")
+             .join(light_side(labels.withColumnRenamed("node", "doc_id")), "doc_id"))
+    mains = (parts.groupBy("entry", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("head"))
+             .groupBy("entry").agg(F.count("*").alias("components"),
+                                   F.max(F.struct("n", "component", "head")).alias("top"))
+             .where("components > 1")
+             .select("entry", F.col("top.component").alias("main"), F.col("top.head").alias("head")))
+    return parts.join(mains, "entry")
+
+
+def _nearest_heads(entries: DataFrame) -> DataFrame:
+    """For each set the one head that most of its entries have."""
+    return (entries.groupBy("doc_id", "head").agg(F.count("*").alias("n"))
+            .groupBy("doc_id").agg(F.max_by("head", F.struct("n", "head")).alias("head")))
+
+
+def _unconnected_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of sets that share an entry but no component, except those
+    whose sizes and parity bits prove them dissimilar."""
+    bits = light_side(stored(sets.select("doc_id", "size", "parity"), "set_bits"))
+    rows = entries.select("entry", "doc_id", "component", "main").join(bits, "doc_id")
+    others = rows.select("entry", F.col("doc_id").alias("head"), F.col("size").alias("head_size"),
+                         F.col("parity").alias("head_parity"), F.col("component").alias("other"))
+    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("head_parity")[k])) for k in range(PARITY_WORDS)),
+                    F.lit(0))
+    both = F.col("size") + F.col("head_size")
+    return (rows.where("component <> main").join(others, "entry")
+            .where("component <> other")
+            .where(_similar(F.col("size"), F.col("head_size"), F.least("size", "head_size")))
+            .where(differing * (100 + PERCENT) <= both * (100 - PERCENT))
+            .select(F.greatest("doc_id", "head").alias("doc_id"), F.least("doc_id", "head").alias("head"))
+            .distinct())
 
 
-def _unsettled_pairs(compared: DataFrame, own: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs compared with the same head, not connected so far, whose overlap
-    could still reach the threshold.
+def _connect(sets: DataFrame) -> DataFrame:
+    """Label each set (`node`) with the smallest id of its `component`.
 
-    Two sets share at most the smaller of their overlaps with the head plus
-    the smaller of what else they hold that is not theirs alone.  Sets with
-    equal counts form one shape, and the shapes are paired first.
-    """
-    star = (compared.select("head", "doc_id", "size", "overlap")
-            .join(own, "doc_id", "left").join(labels.withColumnRenamed("node", "doc_id"), "doc_id")
-            .join(labels.select(F.col("node").alias("head"), F.col("component").alias("main")), "head")
-            .withColumn("rest", F.col("size") - F.col("overlap") - F.coalesce("own", F.lit(0)))
-            .withColumn("open", F.col("component") != F.col("main")))
-    shape = ["head", "size", "overlap", "rest"]
-    open_sets = star.where("open")
-    star = star.join(open_sets.select("head").distinct(), "head", "left_semi")
-    a = open_sets.select(*shape).distinct()
-    b = star.select("head", *[F.col(c).alias(f"{c}_b") for c in shape[1:]]).distinct()
-    most = F.least("overlap", "overlap_b") + F.least("rest", "rest_b")
-    shapes = a.join(b, "head").where(_similar(F.col("size"), F.col("size_b"), most))
-    others = star.select("head", *[F.col(c).alias(f"{c}_b") for c in shape[1:]],
-                         F.col("doc_id").alias("other"), F.col("component").alias("component_b"))
-    return (open_sets.join(shapes, shape).join(others, ["head", *[f"{c}_b" for c in shape[1:]]])
-            .where("component <> component_b")
-            .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("head"))
-            .distinct())
+    Every set is first compared with one other a round, and what is similar is
+    connected before the next round, so that a large group of copies costs one
+    comparison a member.  The few sets that then share an entry without being
+    connected are compared with each other."""
+    nodes = sets.select(F.col("doc_id").alias("node"))
+
+    entries = _shared_entries(_index(sets))
+    labels = connected_components(nodes, _links(_nearest_heads(entries.where("doc_id <> head")), sets))
+    for last in [False] * (ROUNDS - 1) + [True]:
+        labels = stored(labels, "connected_sets")
+        entries = stored(_open_entries(entries, labels), "open_entries")
+        pairs = _unconnected_pairs(entries, sets) if last else _nearest_heads(entries.where("component <> main"))
+        edges = labels.select(F.col("component").alias("src"), F.col("node").alias("dst"))
+        labels = connected_components(nodes, edges.unionByName(_links(pairs, sets)))
+    return labels
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -306,13 +347,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     own = stored(sets.select("doc_id", F.explode("shingles").alias("shingle"))
                  .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
                  .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own")), "own_shingles")
-    sets = stored(sets.join(light_side(own), "doc_id", "left").where(_few("own", "size")).drop("own"), "shingle_sets")
-    compared = stored(_overlaps(_shared_entries(_index(sets)), sets), "compared_sets")
-    nodes = sets.select(F.col("doc_id").alias("node"))
-    labels = connected_components(nodes, _links(compared))
-    more = _links(_overlaps(_unsettled_pairs(compared, own, labels), sets))
-    joined = labels.select(F.col("component").alias("src"), F.col("node").alias("dst")).unionByName(more)
-    labels = connected_components(nodes, joined)
+    sets = stored(sets.join(light_side(own), "doc_id", "left").where(_few("own", "size"))
+                  .drop("own"), "shingle_sets")
+    labels = _connect(sets)
     found = (classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
              .select("d1", "d2", F.coalesce("component", "rep").alias("class_id")))
     return (prints.join(found, ["d1", "d2"])

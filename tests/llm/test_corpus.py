@@ -30,6 +30,15 @@ def words(rng, n):
     return [f"w{rng.randrange(100_000)}" for _ in range(n)]
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 5, 60, 900):
+        base = rng.integers(0, 2 ** 63, size + 40).astype(np.uint64)
+        a, b = base[:size], base[size // 5:size + size // 7]
+        differing = sum(int(x).bit_count() for x in ngram_join.parity_bits(a) ^ ngram_join.parity_bits(b))
+        assert differing <= len(np.setxor1d(a, b))
+
+
 def test_similar_documents_match_brute_force(spark):
     rng, texts = random.Random(1), list(ODD)
     for size in (6, 12, 40, 90, 200, 400):
