@@ -110,13 +110,15 @@ def decode_dwellings(dwellings: DataFrame, dictionary: Dictionary) -> DataFrame:
         round_half_away(F.col("ipondl").cast("decimal(38,18)")).alias("poids_du_logement"))
 
 
+def _occupancy_sums() -> list[Column]:
+    w = F.col("poids_du_logement")
+    return [*[F.coalesce(F.sum(F.when(F.col("catl") == code, w)), F.lit(0)).alias(name) for name, code in OCCUPANCY],
+            F.coalesce(F.sum(w), F.lit(0)).alias("n_total")]
+
+
 def occupancy_totals(decoded: DataFrame, area_col: str) -> DataFrame:
     """Weighted dwellings by occupancy status per area; 0 when none."""
-    w = F.col("poids_du_logement")
-    aggs = [F.coalesce(F.sum(F.when(F.col("catl") == code, w)), F.lit(0)).alias(name)
-            for name, code in OCCUPANCY]
-    aggs.append(F.coalesce(F.sum(w), F.lit(0)).alias("n_total"))
-    return decoded.groupBy(area_col).agg(*aggs)
+    return decoded.groupBy(area_col).agg(*_occupancy_sums())
 
 
 def department_rollup(per_commune: DataFrame, commune_ref: DataFrame, commune_col: str,
@@ -130,16 +132,18 @@ def department_rollup(per_commune: DataFrame, commune_ref: DataFrame, commune_co
 
 
 def census_occupancy(decoded: DataFrame, commune_ref: DataFrame) -> DataFrame:
-    """Occupancy totals at commune, IRIS and department level."""
-    communes = occupancy_totals(decoded, "code_commune_insee")
-    iris = occupancy_totals(decoded, "code_iris")
-    deps = department_rollup(communes, commune_ref, "code_commune_insee", [], TOTAL_COLUMNS)
-    levels = [("commune", communes, "code_commune_insee"), ("iris", iris, "code_iris"),
-              ("departement", deps, "code_departement")]
-    return reduce(DataFrame.unionByName, [
-        df.select(F.lit(level).alias("level"), F.col(col).alias("area_code"),
-                  *[F.col(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS])
-        for level, df, col in levels])
+    """Occupancy totals at commune, IRIS and department level, all from one pass
+    over the dwellings; communes without a department count in the first two."""
+    departments = commune_lookup(commune_ref).select(
+        F.col("code_commune").alias("code_commune_insee"), "code_departement")
+    areas = [F.col(c) for c in ("code_commune_insee", "code_iris", "code_departement")]
+    level = (F.when(F.grouping("code_commune_insee") == 0, "commune")
+             .when(F.grouping("code_iris") == 0, "iris").otherwise("departement"))
+    return (decoded.join(departments, "code_commune_insee", "left")
+            .groupingSets([[a] for a in areas], *areas).agg(level.alias("level"), *_occupancy_sums())
+            .where("level <> 'departement' or code_departement is not null")
+            .select("level", F.coalesce(*areas).alias("area_code"),
+                    *[F.col(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS]))
 
 
 def crosstab_wide(decoded: DataFrame, dictionary: Dictionary, area_col: str,
