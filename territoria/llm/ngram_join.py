@@ -38,6 +38,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from territoria.llm.tables import light_side, read_table, stored, text_slices
 from territoria.operators.graph import connected_components
@@ -254,16 +255,23 @@ def _index(sets: DataFrame) -> DataFrame:
 def _shared_entries(index: DataFrame) -> DataFrame:
     """Entries of several sets with their members (`entry`, `doc_id`) and the
     smallest of these, `head`.  Crowded ones keep only the sets that cannot
-    spare them."""
-    several = (index.groupBy("entry").agg(F.count("*").alias("sets"), F.min("doc_id").alias("head"))
-               .where("sets > 1"))
+    spare them.  Of entries with the same members, such as a segment's content
+    and its deletions among exact copies of it, one is enough."""
+    members = ["sets", "head", "sum1", "sum2"]
+    several = (index.groupBy("entry")
+               .agg(F.count("*").alias("sets"), F.min("doc_id").alias("head"),
+                    F.sum(F.hash("doc_id").cast("long")).alias("sum1"),
+                    F.sum(F.crc32(F.col("doc_id").cast("string").cast("binary"))).alias("sum2"))
+               .where("sets > 1")
+               .withColumn("first", F.min("entry").over(Window.partitionBy(*members)) == F.col("entry"))
+               .drop("sum1", "sum2"))
     shared = stored(index.join(several, "entry").withColumn("crowded", F.col("sets") > CROWDED), "shared_entries")
     bound = (shared.where("crowded").groupBy("doc_id")
              .agg((2 * F.count_distinct("segment") > F.min("room")).alias("bound"))
              .where("bound").select("doc_id"))
     columns = ["entry", "doc_id", "head"]
-    kept = shared.where("crowded").join(light_side(stored(bound, "bound_sets")), "doc_id", "left_semi")
-    return shared.where("not crowded").select(*columns).unionByName(kept.select(*columns))
+    kept = shared.where("first and crowded").join(light_side(stored(bound, "bound_sets")), "doc_id", "left_semi")
+    return shared.where("first and not crowded").select(*columns).unionByName(kept.select(*columns))
 
 
 def _similar(size_a, size_b, overlap):
