@@ -100,11 +100,13 @@ def test_dissolve_unit_squares(spark, filled):
     assert out["n_parts"] == components(set(filled))
 
 
-def test_dissolve_refuses_overlapping_members(spark):
+def test_dissolve_counts_repeated_members_once(spark):
     from territoria.operators.spatial import dissolve
     from tests import rows as R
     df = R.table(spark, ["g", "code", "geometry"],
                  [{"g": "g", "code": "a", "geometry": R.square(0, 0)}, {"g": "g", "code": "b", "geometry": R.square(0, 0)}],
                  {"geometry": R.GEOMETRY})
-    with pytest.raises(Exception, match="overlap"):
-        dissolve(df, ["g"], "geometry", 2154).collect()
+    (row,) = dissolve(df, ["g"], "geometry", 2154).collect()
+    (part,) = row["geometry"]["parts"]
+    (ring,) = part
+    assert {(p["x"], p["y"]) for p in ring} == {(0, 0), (0, 1), (1, 1), (1, 0)}
