@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COMPARED_BUCKETS = 1 << 16
+
 
 def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "n_rows") -> DataFrame:
     """Keys seen on more than one row, NULL keys grouped together."""
@@ -79,3 +81,41 @@ def compare_tables(actual: DataFrame, expected: DataFrame, keys: list[str],
                           F.when(F.col("_a").isNotNull() & F.col("_e").isNotNull(), diff)
                           .otherwise(F.array().cast("array<string>")).alias("columns"))
             .where(F.col("status").isNotNull()))
+
+
+def _text(columns: list[str]) -> Column:
+    """The values as one text, in which NULL differs from any value."""
+    stamp = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": stamp,
+                                          "timestampNTZFormat": stamp})
+
+
+def compare_stored_tables(actual: DataFrame, expected: DataFrame, keys: list[str],
+                          values: list[str] | None = None, buckets: int = COMPARED_BUCKETS) -> DataFrame:
+    """The result of :func:`compare_tables` for large stored tables that mostly agree.
+
+    Rows are dealt into buckets by key.  A first pass over each table sums up
+    two hashes of every row per bucket, which sends only these sums between
+    tasks.  The second pass joins just the rows of buckets whose sums differ;
+    their list, of at most `buckets` numbers, goes to every task.
+    """
+    if values is None:
+        values = [c for c in expected.columns if c not in keys]
+    bucket = F.pmod(F.xxhash64(_text(keys)), F.lit(buckets))
+
+    def sums(table: DataFrame, sign: int) -> DataFrame:
+        text = _text([*keys, *values])
+        return (table.select(bucket.alias("bucket"), F.hash(text).cast("bigint").alias("h1"),
+                             F.shiftright(F.xxhash64(text), 32).alias("h2"))
+                .groupBy("bucket").agg(*[(F.sum(c) * sign).alias(c) for c in ("h1", "h2")],
+                                       (F.count(F.lit(1)) * sign).alias("n")))
+
+    differing = (sums(actual, 1).unionByName(sums(expected, -1)).groupBy("bucket")
+                 .agg(*[F.sum(c).alias(c) for c in ("h1", "h2", "n")])
+                 .where("h1 <> 0 or h2 <> 0 or n <> 0").select("bucket"))
+
+    def suspects(table: DataFrame) -> DataFrame:
+        rows = table.select(*keys, *values, bucket.alias("bucket"))
+        return rows.join(F.broadcast(differing), "bucket", "left_semi").drop("bucket")
+
+    return compare_tables(suspects(actual), suspects(expected), keys, values)

@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 from territoria.functions.codes import pad_code
 from territoria.functions.geo import WGS84, make_point
 from territoria.functions.numbers import decimal_text
-from territoria.operators.quality import compare_tables
+from territoria.operators.quality import compare_stored_tables
 from territoria.operators.neighbours import nearest_neighbour_mean
 from territoria.plans.geography import HIERARCHY, commune_lookup, load_commune_attributes, load_commune_reference
 from territoria.session import work_dir
@@ -38,15 +38,13 @@ SALES_COLUMNS = ["id_mutation", "valeur_fonciere", "longitude", "latitude", "tot
 _SUM_TYPE = DecimalType(38, 2)
 
 
-def reduce_sales(mutations: DataFrame) -> DataFrame:
-    """Residential sales, one row per (vintage, transaction), before the hierarchy join.
+def partial_sales(mutations: DataFrame) -> DataFrame:
+    """What the given rows say about each (vintage, transaction): flags, sums and
+    the main row so far.  Such partial results of different rows can be merged.
 
-    A transaction is kept when one of its rows is a house or a flat and none
-    has a nature other than a plain sale (NULL natures do not disqualify).
     The main row is the house, else the flat, the largest built surface
     first (NULL before any value), then the smallest price, commune, postal
-    code and position, so the choice is total.  Rooms and surfaces are
-    summed over all the transaction's rows.
+    code and position, so the choice is total.
     """
     rows = mutations.where(F.col("id_mutation").isNotNull()).select(
         "millesime", "id_mutation", "nature_mutation", "type_local",
@@ -66,12 +64,27 @@ def reduce_sales(mutations: DataFrame) -> DataFrame:
         F.col("lon").isNull().alias("x_null"), F.col("lon").alias("x"),
         F.col("lat").isNull().alias("y_null"), F.col("lat").alias("y"),
         F.col("type_local").alias("type_local"))
-    per_sale = rows.groupBy(*SALE_KEY).agg(
+    return rows.groupBy(*SALE_KEY).agg(
         F.max(F.col("type_local").isin(*RESIDENTIAL)).alias("residential"),
         F.max(F.col("nature_mutation").isNotNull() & (F.col("nature_mutation") != SALE_NATURE)).alias("other"),
         F.sum("surface").alias("total_surface"),
         F.sum("pieces").alias("total_pieces"),
         F.min(main).alias("m"))
+
+
+def merged_sales(partials: DataFrame) -> DataFrame:
+    """One partial result per transaction from those of several sets of rows."""
+    return partials.groupBy(*SALE_KEY).agg(
+        *[F.max(c).alias(c) for c in ("residential", "other")],
+        *[F.sum(c).alias(c) for c in ("total_surface", "total_pieces")], F.min("m").alias("m"))
+
+
+def finished_sales(per_sale: DataFrame) -> DataFrame:
+    """The residential sales among transactions whose rows are all counted.
+
+    A transaction is kept when one of its rows is a house or a flat and none
+    has a nature other than a plain sale (NULL natures do not disqualify).
+    """
     lon, lat = F.col("m.x"), F.col("m.y")
     surface = F.col("total_surface")
     return (per_sale.where(F.coalesce("residential", F.lit(False)) & ~F.coalesce("other", F.lit(False)))
@@ -87,10 +100,20 @@ def reduce_sales(mutations: DataFrame) -> DataFrame:
                     F.make_date(F.col("millesime"), F.lit(1), F.lit(1)).alias("millesime")))
 
 
+def reduce_sales(mutations: DataFrame) -> DataFrame:
+    """Residential sales, one row per (vintage, transaction), before the hierarchy
+    join.  Rooms and surfaces are summed over all the transaction's rows."""
+    return finished_sales(partial_sales(mutations))
+
+
+def with_hierarchy(sales: DataFrame, commune_ref: DataFrame) -> DataFrame:
+    hierarchy = commune_lookup(commune_ref).select("code_commune", *HIERARCHY)
+    return sales.join(hierarchy, "code_commune", "left").select(*SALES_COLUMNS)
+
+
 def property_sales(mutations: DataFrame, commune_ref: DataFrame) -> DataFrame:
     """One row per residential sale with the commune hierarchy of its main row."""
-    hierarchy = commune_lookup(commune_ref).select("code_commune", *HIERARCHY)
-    return reduce_sales(mutations).join(hierarchy, "code_commune", "left").select(*SALES_COLUMNS)
+    return with_hierarchy(reduce_sales(mutations), commune_ref)
 
 
 def sale_price_knn_mean(sales: DataFrame, k: int = KNN_K) -> DataFrame:
@@ -219,14 +242,13 @@ def run_sales_unmatched_communes(spark: SparkSession, raw_dir: str) -> DataFrame
     return unmatched_communes(reduce_sales(_mutations(spark, raw_dir)), ref)
 
 
-def run_check_expected_values(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Reconcile the per-sale table built vintage by vintage with the one-pass
-    build: any key reported differs between the two."""
+def run_check_expected_values(spark: SparkSession, raw_dir: str, expected: DataFrame) -> DataFrame:
+    """Sales whose values differ from a stored table of expected ones, or that
+    only one of the two has.  The sales are built one vintage at a time."""
     mutations = _mutations(spark, raw_dir)
-    ref = load_commune_reference(spark, raw_dir)
-    expected = property_sales(mutations, ref)
-    actual = sales_by_vintage(mutations, ref, vintages_of(mutations))
-    return compare_tables(actual, expected, ["id_mutation", "millesime"])
+    path = work_dir(spark, "compared_sales", fresh=True)
+    sales_by_vintage(mutations, load_commune_attributes(spark, raw_dir), vintages_of(mutations)).write.parquet(path)
+    return compare_stored_tables(spark.read.parquet(path), expected, ["id_mutation", "millesime"])
 
 
 def run_property_sales_vintage_upsert(spark: SparkSession, raw_dir: str,

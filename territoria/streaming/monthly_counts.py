@@ -3,10 +3,9 @@ month of the transaction date.
 
 Late rows (dates years older than rows already seen) simply add to their
 month: nothing is dropped for lateness, so no watermark is used.  Each
-micro-batch writes its partial row counts and the (department, month, sale)
-keys it is first to see, both under its own batch id; re-running a batch
-rewrites the same folders.  Keys are stored partitioned by year, so the
-check against earlier batches reads only the years of the batch's months.
+micro-batch stores its row counts per department, month and sale (see
+:mod:`territoria.streaming.merged_runs`) and reads no earlier ones; a sale that
+several batches know becomes one key when their counts are merged.
 """
 
 from __future__ import annotations
@@ -15,68 +14,43 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+
+from territoria.streaming.merged_runs import add_batch, read_partials
 
 KEYS = ["code_departement", "month", "millesime", "id_mutation"]
+PARTIALS = "code_departement string, month date, millesime int, id_mutation string, n_rows bigint"
 
 
-def _with_fields(schema: StructType, **extra) -> StructType:
-    """A copy of `schema` with extra nullable fields appended."""
-    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in extra.items()])
+def sale_month_rows(rows: DataFrame) -> DataFrame:
+    """Rows per department, month and sale; rows without a valid date don't count."""
+    month = F.trunc(F.expr("try_to_date(date_mutation, 'yyyy-MM-dd')"), "month")
+    return (rows.withColumn("month", month).where(F.col("month").isNotNull())
+            .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def merged_rows(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*KEYS).agg(F.sum("n_rows").alias("n_rows"))
 
 
-def month_rows(rows: DataFrame) -> DataFrame:
-    month = F.trunc(F.expr("try_to_date(date_mutation, 'yyyy-MM-dd')"), "month")
-    return (rows.select("code_departement", month.alias("month"), "millesime", "id_mutation")
-            .where(F.col("month").isNotNull()))
+def _partials_dir(state_dir: str) -> str:
+    return os.path.join(state_dir, "partials")
 
 
-def make_batch_handler(state_dir: str):
-    counts_dir = os.path.join(state_dir, "counts")
-    keys_dir = os.path.join(state_dir, "keys")
+def monthly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The counts over all batches so far; rows without a transaction id count as
+    rows, not as sales."""
+    partials = read_partials(spark, _partials_dir(state_dir), spark.createDataFrame([], PARTIALS).schema)
+    return (merged_rows(partials).groupBy("code_departement", "month")
+            .agg(F.sum("n_rows").alias("n_rows"), F.count("id_mutation").alias("n_sales")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = month_rows(batch)
-        (rows.groupBy("code_departement", "month").agg(F.count(F.lit(1)).alias("n_rows"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(counts_dir))
-        keys = rows.where(F.col("id_mutation").isNotNull()).select(*KEYS).distinct()
-        keys = keys.withColumn("year", F.year("month"))
-        if _exists(spark, keys_dir):
-            years = [r[0] for r in keys.select("year").distinct().collect()]
-            seen = (spark.read.schema(_with_fields(keys.schema, batch_id=IntegerType())).parquet(keys_dir)
-                    .where(F.col("year").isin(years) & (F.col("batch_id") < batch_id)).select(*KEYS))
-            cond = [keys[k].eqNullSafe(seen[k]) for k in KEYS]
-            keys = keys.join(seen, cond, "left_anti")
-        (keys.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "batch_id").parquet(keys_dir))
-
-    return handle
 
+def _stream(spark: SparkSession, source_dir: str, schema, state_dir: str, files_per_batch: int):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_batch(sale_month_rows(batch), batch_id, _partials_dir(state_dir), merged_rows)
 
-def monthly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    count_schema = "code_departement string, month date, n_rows bigint, batch_id int"
-    counts = (spark.read.schema(count_schema).parquet(os.path.join(state_dir, "counts"))
-              .groupBy("code_departement", "month").agg(F.sum("n_rows").alias("n_rows")))
-    keys_dir = os.path.join(state_dir, "keys")
-    if not _exists(spark, keys_dir):
-        return counts.withColumn("n_sales", F.lit(0).cast("bigint"))
-    key_schema = "code_departement string, month date, millesime int, id_mutation string, year int, batch_id int"
-    sales = (spark.read.schema(key_schema).parquet(keys_dir).groupBy("code_departement", "month")
-             .agg(F.count(F.lit(1)).alias("n_sales")))
-    cond = [counts["code_departement"].eqNullSafe(sales["code_departement"]), counts["month"] == sales["month"]]
-    return (counts.join(sales, cond, "left")
-            .select(counts["code_departement"], counts["month"], "n_rows",
-                    F.coalesce(sales["n_sales"], F.lit(0)).cast("bigint").alias("n_sales")))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source_dir).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
 
 
 def start_monthly_counts_stream(spark: SparkSession, source_dir: str, schema, state_dir: str,
@@ -85,20 +59,13 @@ def start_monthly_counts_stream(spark: SparkSession, source_dir: str, schema, st
 
     Read the counts at any time with :func:`monthly_counts`.
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    return (stream.writeStream.foreachBatch(make_batch_handler(state_dir))
-            .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-            .trigger(processingTime=processing_time).start())
+    return _stream(spark, source_dir, schema, state_dir, files_per_batch).trigger(
+        processingTime=processing_time).start()
 
 
 def run_monthly_counts_stream(spark: SparkSession, source_dir: str, schema, state_dir: str,
                               files_per_batch: int = 1) -> DataFrame:
     """Process every file present in `source_dir` and return the counts."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(make_batch_handler(state_dir))
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _stream(spark, source_dir, schema, state_dir, files_per_batch).trigger(
+        availableNow=True).start().awaitTermination()
     return monthly_counts(spark, state_dir)

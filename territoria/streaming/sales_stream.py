@@ -1,100 +1,55 @@
 """Keep the per-sale table current while raw transaction files arrive.
 
 Rows of one transaction may come in different files, and a late row can
-change a sale's main row, totals or eligibility.  Each micro-batch:
-
-1. appends its raw rows to a raw store partitioned by vintage and batch;
-2. recomputes the touched transactions from all their stored rows (the
-   vintage partitions of the batch only);
-3. appends the result to a change log: an upsert per sale, a retraction
-   for every touched transaction that is no longer a sale.
-
-Every write replaces exactly the folders of its own batch id, so replaying a
-batch after a failure rewrites the same files: together with the stream's
-checkpoint this gives exactly-once results.  The current table is the last
-change of each key that is not a retraction.
+change a sale's main row, totals or eligibility.  All of these follow from
+sums, minima and maxima, so each micro-batch stores such partial results of
+its own rows only (see :mod:`territoria.streaming.merged_runs`) and never reads
+earlier ones.  The table is the merged partial results: a late row thereby
+updates its sale, or retracts it when the transaction no longer is a sale.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from territoria.plans.sales import SALE_KEY, SALES_COLUMNS, property_sales
+from territoria.plans.sales import finished_sales, merged_sales, partial_sales, with_hierarchy
+from territoria.streaming.merged_runs import add_batch, read_partials
 
+SOURCE_COLUMNS = ("millesime int, id_mutation string, nature_mutation string, type_local string, "
+                  "valeur_fonciere string, surface_reelle_bati string, nombre_pieces_principales string, "
+                  "code_commune string, code_postal string, longitude string, latitude string")
 
-def _paths(state_dir: str) -> dict[str, str]:
-    return {name: os.path.join(state_dir, name) for name in ("raw", "changes", "checkpoint")}
 
+def _partials_dir(state_dir: str) -> str:
+    return os.path.join(state_dir, "partials")
 
-def _with_fields(schema: StructType, **extra) -> StructType:
-    """A copy of `schema` with extra nullable fields appended."""
-    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in extra.items()])
 
+def current_sales(spark: SparkSession, state_dir: str, commune_ref: DataFrame) -> DataFrame:
+    """The per-sale table over all batches so far, with today's commune hierarchy."""
+    schema = partial_sales(spark.createDataFrame([], SOURCE_COLUMNS)).schema
+    partials = read_partials(spark, _partials_dir(state_dir), schema)
+    return with_hierarchy(finished_sales(merged_sales(partials)), commune_ref)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def current_sales(spark: SparkSession, changes_dir: str, schema=None) -> DataFrame:
-    """The per-sale table: the latest change of each sale, retractions removed.
-
-    `schema` (the change-log schema) is needed only while the log may still be
-    empty."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    changes = reader.parquet(changes_dir)
-    latest = Window.partitionBy("id_mutation", "millesime").orderBy(F.desc("batch_id"))
-    return (changes.withColumn("_r", F.row_number().over(latest))
-            .where((F.col("_r") == 1) & ~F.col("deleted")).select(*SALES_COLUMNS))
-
-
-def make_batch_handler(commune_ref: DataFrame, state_dir: str):
-    paths = _paths(state_dir)
 
+def _stream(spark: SparkSession, source_dir: str, schema, state_dir: str, files_per_batch: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("millesime", "batch_id").parquet(paths["raw"]))
-        keys = batch.where(F.col("id_mutation").isNotNull()).select(*SALE_KEY).distinct()
-        vintages = [r[0] for r in keys.select("millesime").distinct().collect()]
-        stored = (spark.read.schema(_with_fields(batch.schema, batch_id=IntegerType())).parquet(paths["raw"])
-                  .where(F.col("millesime").isin(vintages) & (F.col("batch_id") <= batch_id))
-                  .drop("batch_id"))
-        touched = stored.join(keys, SALE_KEY, "left_semi")
-        upserts = property_sales(touched, commune_ref).withColumn("deleted", F.lit(False))
-        gone = (keys.withColumn("millesime", F.make_date("millesime", F.lit(1), F.lit(1)))
-                .join(upserts.select("id_mutation", "millesime"), ["id_mutation", "millesime"], "left_anti"))
-        retractions = gone.select(
-            *[F.col(c) if c in ("id_mutation", "millesime") else F.lit(None).cast(upserts.schema[c].dataType).alias(c)
-              for c in SALES_COLUMNS], F.lit(True).alias("deleted"))
-        (upserts.unionByName(retractions).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(paths["changes"]))
-
-    return handle
-
-
-def _source(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
+        add_batch(partial_sales(batch), batch_id, _partials_dir(state_dir), merged_sales)
+
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(source_dir).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
 
 
-def start_sales_stream(spark: SparkSession, source_dir: str, schema, commune_ref: DataFrame,
-                       state_dir: str, processing_time: str = "1 minute", files_per_batch: int = 100):
+def start_sales_stream(spark: SparkSession, source_dir: str, schema, state_dir: str,
+                       processing_time: str = "1 minute", files_per_batch: int = 100):
     """Keep the per-sale table current as files arrive; returns the running query.
 
     Read the table at any time with :func:`current_sales`.
     """
-    return (_source(spark, source_dir, schema, files_per_batch).writeStream
-            .foreachBatch(make_batch_handler(commune_ref, state_dir))
-            .option("checkpointLocation", _paths(state_dir)["checkpoint"])
-            .trigger(processingTime=processing_time).start())
+    return _stream(spark, source_dir, schema, state_dir, files_per_batch).trigger(
+        processingTime=processing_time).start()
 
 
 def run_sales_stream(spark: SparkSession, source_dir: str, schema, commune_ref: DataFrame,
@@ -104,13 +59,6 @@ def run_sales_stream(spark: SparkSession, source_dir: str, schema, commune_ref:
     The query restarts from its checkpoint in `state_dir`; files already
     processed are not read again.
     """
-    paths = _paths(state_dir)
-    query = (_source(spark, source_dir, schema, files_per_batch).writeStream
-             .foreachBatch(make_batch_handler(commune_ref, state_dir))
-             .option("checkpointLocation", paths["checkpoint"]).trigger(availableNow=True).start())
-    query.awaitTermination()
-    sales_schema = property_sales(spark.read.schema(schema).parquet(source_dir), commune_ref).schema
-    if not _exists(spark, paths["changes"]):
-        return spark.createDataFrame([], sales_schema)
-    change_schema = _with_fields(sales_schema, deleted=BooleanType(), batch_id=IntegerType())
-    return current_sales(spark, paths["changes"], change_schema)
+    _stream(spark, source_dir, schema, state_dir, files_per_batch).trigger(
+        availableNow=True).start().awaitTermination()
+    return current_sales(spark, state_dir, commune_ref)

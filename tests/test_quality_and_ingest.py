@@ -1,12 +1,13 @@
 """Quality operators, loaders, resumable loads and builds, streams with a restart.
 Files and rows here are made up for the tests."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from territoria.operators.quality import (compare_tables, duplicate_keys, missing_values, several_values,
+from territoria.operators.quality import (compare_stored_tables, compare_tables, duplicate_keys, missing_values, several_values,
                                           unexpected_count, values_per_key)
 from territoria.plans import ingest, market, sales
 from territoria.sources.delimited import read_delimited
@@ -37,6 +38,24 @@ def test_compare_tables(spark):
     assert compare_tables(a, a, ["k"]).count() == 0
 
 
+def test_stored_tables_compare_like_small_ones(spark):
+    """Three buckets hold all 60 keys, so most rows share theirs with a difference;
+    a NULL that moves to the next column or into a struct counts as one."""
+    columns = "k int, v string, w string, at timestamp, p struct<x:int,y:int>"
+    rows = [(i if i else None, "a", None, dt.datetime(2024, 1, 1, 0, 0, 0, i), (1, None)) for i in range(60)]
+    changed = {3: (3, None, "a", *rows[3][3:]), 4: (*rows[4][:4], (None, 1)),
+               5: (*rows[5][:3], dt.datetime(2024, 1, 1, 0, 0, 0, 999), rows[5][4]), 0: (None, "b", *rows[0][2:])}
+    a = spark.createDataFrame(rows, columns)
+    b = spark.createDataFrame([changed.get(i, r) for i, r in enumerate(rows) if i != 7] + [(99, *rows[1][1:])], columns)
+    want = {(3, "different", "v,w"), (4, "different", "p"), (5, "different", "at"), (None, "different", "v"),
+            (7, "missing_in_expected", ""), (99, "missing_in_actual", "")}
+    for buckets in (3, 1 << 16):
+        got = compare_stored_tables(a, b, ["k"], buckets=buckets).collect()
+        assert len(got) == len(want) and {(r["k"], r["status"], ",".join(r["columns"])) for r in got} == want
+        assert compare_stored_tables(a, a, ["k"], buckets=buckets).count() == 0
+    assert compare_stored_tables(a.limit(0), a, ["k"]).count() == 60
+
+
 def test_delimited_loader_keeps_text_and_nulls(spark, tmp_path):
     postal = tmp_path / "postal.csv"
     postal.write_text('code_commune_insee,nom_de_la_commune,code_postal,libelle_d_acheminement,ligne_5,_geopoint\n'
@@ -217,8 +236,7 @@ def test_long_running_sales_stream(spark, tmp_path):
     schema, parts = _split_files(spark, sf, str(tmp_path / "parts"), 2)
     incoming = tmp_path / "incoming"
     incoming.mkdir()
-    query = start_sales_stream(spark, str(incoming), schema, load_commune_reference(spark, sf),
-                               str(tmp_path / "state"), processing_time="1 second")
+    query = start_sales_stream(spark, str(incoming), schema, str(tmp_path / "state"), processing_time="1 second")
     try:
         for i, part in enumerate(parts):
             for f in os.listdir(part):
@@ -228,7 +246,7 @@ def test_long_running_sales_stream(spark, tmp_path):
     finally:
         query.stop()
     batch = sales.run_property_sales(spark, sf)
-    now = current_sales(spark, str(tmp_path / "state" / "changes"))
+    now = current_sales(spark, str(tmp_path / "state"), load_commune_reference(spark, sf))
     assert not mismatches(spark_rows(now.select(*batch.columns)), spark_rows(batch))
 
 
