@@ -216,10 +216,11 @@ class Builder:
     def tourism_places_clean(self):
         return places.tourism_places_clean(self.raw("tourism_places")), None
 
-    def _write_once(self, df: DataFrame, *parts: str) -> None:
+    def _write_once(self, df: DataFrame, *parts: str) -> DataFrame:
         path = os.path.join(self.out_dir, *parts)
         if not is_complete(self.spark, path):
             write_table(df, path)
+        return self.spark.read.parquet(path)
 
     def wide_tables(self) -> None:
         """Wide forms beside the long ones: one census table per theme and level
@@ -227,18 +228,23 @@ class Builder:
         decoded, dictionary = self.table("census_dwellings_decoded"), self.dictionary()
         occupancy = self.table("census_occupancy_totals")
         ref = self.table("commune_reference")
-        commune_wide = census.crosstab_wide(decoded, dictionary, "code_commune_insee")
+        # Each level's cells are counted once and stored; its theme tables select from them.
+        commune_wide = self._write_once(census.crosstab_wide(decoded, dictionary, "code_commune_insee"),
+                                        "wide", "census_cells_communes")
+        iris_wide = self._write_once(census.crosstab_wide(decoded, dictionary, "code_iris"),
+                                     "wide", "census_cells_iris")
         commune_totals = (occupancy.where(F.col("level") == "commune")
                           .withColumnRenamed("area_code", "code_commune_insee").drop("level"))
         levels = [("communes", "code_commune_insee", commune_wide, commune_totals,
                    geography.commune_rows(ref), "code_commune"),
-                  ("iris", "code_iris", census.crosstab_wide(decoded, dictionary, "code_iris"),
+                  ("iris", "code_iris", iris_wide,
                    occupancy.where(F.col("level") == "iris").withColumnRenamed("area_code", "code_iris").drop("level"),
                    self.table("iris_reference"), "code_iris_2024")]
-        dep = census.department_wide(commune_wide, commune_totals, dictionary, ref)
+        dep = self._write_once(census.department_wide(commune_wide, commune_totals, dictionary, ref),
+                               "wide", "census_cells_departements")
         levels.append(("departements", "code_departement", dep.drop(*census.TOTAL_COLUMNS),
                        dep.select("code_departement", *census.TOTAL_COLUMNS),
-                       self.table("department_reference"), "code_departement"))
+                       geography.department_attributes(self.table("department_reference")), "code_departement"))
         for suffix, area, wide, totals, dim, dim_key in levels:
             for theme, df in census.theme_tables(wide, totals, dictionary, area, dim, dim_key).items():
                 self._write_once(df, "themes", f"{theme}_{suffix}")

@@ -61,7 +61,7 @@ def pivot_wide(long: DataFrame, keys: list[str], column: str, values: list[str],
         seen[name.lower()] = name
     aggs = [F.max(F.when(F.col(column) == v, F.col(out))).alias(f"{prefix}{v}")
             for v in values for out, prefix in measures.items()]
-    return long.groupBy(*keys).agg(*aggs)
+    return long.groupBy(*keys).agg(*aggs) if aggs else long.select(*keys).distinct()
 
 
 # -- health ---------------------------------------------------------------

@@ -57,3 +57,49 @@ def test_conflicting_codes(spark):
     _, dictionary = example(spark)
     conflicts = census.dictionary_conflicts(dictionary).collect()
     assert [(r["cod_var"], r["code"], r["n_labels"]) for r in conflicts] == [("TRIRIS", "001", 2)]
+
+
+def test_wide_tables_of_every_level(spark, tmp_path):
+    """Two communes of one department that the code list names twice: the
+    department still has one row, with the sums of both communes."""
+    from territoria.plans import ingest
+    dwellings, dictionary = example(spark)
+    made = {
+        "dwellings": dwellings, "census_dictionary": dictionary,
+        "communes": R.communes(spark, [
+            {"code": "01001", "nom": "A", "departement": "01", "region": "84", "population": 10},
+            {"code": "75101", "nom": "B", "departement": "01", "region": "84", "population": 20,
+             "type": "arrondissement-municipal"}]),
+        "admin_units": R.admin_units(spark, [{"code": "01", "level": "departement", "nom": "Ain", "region": "84"},
+                                             {"code": "84", "level": "region", "nom": "Rhone"}]),
+        "postal_codes": R.postal_codes(spark, []),
+        "boundaries": R.boundaries(spark, []),
+        "health_workforce": R.table(spark, ["annee", "profession_sante", "classe_age", "libelle_classe_age", "libelle_sexe",
+                                            "region", "libelle_region", "departement", "libelle_departement", "effectif", "densite"], []),
+        "hiring_needs": R.table(spark, ["annee", "code_metier_bmo", "nom_metier_bmo", "famille_met", "lbl_fam_met", "reg",
+                                        "nom_reg", "dept", "nomdept", "met", "xmet", "smet"], [])}
+    for name, df in made.items():
+        df.write.parquet(str(tmp_path / "raw" / f"{name}.parquet"))
+    builder = ingest.Builder(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    reference = spark.createDataFrame(
+        [("01", "Ain", "84", "Rhone", 10), ("01", "Ain (01)", "84", "Rhone", 20)],
+        "code_departement string, nom_departement string, code_region string, nom_region string, population_departement bigint")
+    reference.write.parquet(str(tmp_path / "out" / "department_reference"))
+    builder.build(["commune_reference", "iris_reference", "census_dwellings_decoded", "census_occupancy_totals",
+                   "health_workforce_by_department", "hiring_needs_by_department"])
+    builder.wide_tables()
+
+    def rows(table, key, *columns):
+        found = spark.read.parquet(str(tmp_path / "out" / "themes" / table)).collect()
+        assert len({r[key] for r in found}) == len(found)
+        return {r[key]: tuple(r[c] for c in columns) for r in found}
+
+    total = "nombre_de_logements_total_tous_status_occupation"
+    cells = ("none", "one", "several", total)
+    assert rows("mobilite_communes", "code_commune_insee", *cells, "nom_commune") == {
+        "75101": (3, 0, 1, 4, "B"), "01001": (None, None, None, 1, "A")}
+    assert rows("mobilite_iris", "code_iris", *cells) == {
+        "751010101": (3, 0, 1, 4), "010010000": (None, None, None, 1)}
+    assert rows("mobilite_departements", "code_departement", *cells, "nom_departement", "population_departement") == {
+        "01": (3, 0, 1, 5, "Ain", 30)}
+    assert rows("habitat_departements", "code_departement", "c2006", "c2007", total) == {"01": (3, 1, 5)}
