@@ -334,7 +334,7 @@ def _connect(sets: DataFrame) -> DataFrame:
     connected are compared with each other."""
     nodes = sets.select(F.col("doc_id").alias("node"))
 
-    entries = _shared_entries(_index(sets))
+    entries = stored(_shared_entries(_index(sets)), "kept_entries")
     labels = connected_components(nodes, _links(_nearest_heads(entries.where("doc_id <> head")), sets))
     for last in [False] * (ROUNDS - 1) + [True]:
         labels = stored(labels, "connected_sets")
