@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from territoria.session import work_dir
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -36,6 +38,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
             df.limit(0).write.mode("overwrite").parquet(path)
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder of the shared work space and read it back, so that
+    several later steps share its work."""
+    path = work_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def count_rows(spark: SparkSession, path: str) -> int:
     """Row count of a stored Parquet table (read from file metadata)."""
     return spark.read.parquet(path).count()

@@ -210,6 +210,19 @@ def test_price_model_beats_department_median(spark, sf01, tmp_path):
     assert os.path.isdir(str(tmp_path / "model" / "pipeline"))
 
 
+def test_price_model_computes_the_sales_once(spark, sf01, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    per_sale = sales.run_property_sales(spark, sf01).select(*market.MODEL_COLUMNS).cache()
+    market.predict_latest(per_sale.mapInPandas(count, per_sale.schema), str(tmp_path / "model")).collect()
+    assert seen.value == per_sale.count()
+
+
 def test_command_line_check(spark, tmp_path, capsys):
     from territoria.__main__ import main
     from tests.conftest import DATA_DIR
