@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CELL_POINTS = 512
+from territoria.sources.sink import stored_table
+
+CELL_POINTS = 256
 # Points from which the splits are taken, over all groups, and how many of them a cell needs.
-SAMPLE = 500_000
+SAMPLE = 2_000_000
 SAMPLE_PER_CELL = 16
 COMPARED = 1 << 22
 
@@ -45,6 +47,15 @@ class Cells:
             self.nodes.append(node)
             todo += [(rows[lower], count / 2, node, 2), (rows[~lower], count / 2, node, 3)]
 
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point lies in."""
+        axis, cut, low, high = (np.array(column) for column in zip(*self.nodes))
+        at = np.zeros(points.shape[1], np.int64)
+        while len(rows := np.flatnonzero(axis[at] >= 0)):
+            node = at[rows]
+            at[rows] = np.where(points[axis[node], rows] < cut[node], low[node], high[node])
+        return low[at]
+
     def reached(self, points: np.ndarray, reach: np.ndarray, order: float = 2) -> tuple[np.ndarray, np.ndarray]:
         """Point and cell, for every cell within `reach` of a point by the norm of
         this `order`; its own cell is one of them."""
@@ -95,12 +106,15 @@ def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table.column("_x").to_numpy(), table.column("_y").to_numpy()
 
 
-def _answers(asking: pa.Table, others: pa.Table, row: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.Table:
-    near = others.select(["_id", "_v"]).take(pa.array(other)).rename_columns(["_nid", "_nv"])
-    found = asking.take(pa.array(row))
-    for name in near.column_names:
-        found = found.append_column(name, near.column(name))
-    return found.append_column("_d", pa.array(distance))
+def _by_point(count: int, row: np.ndarray, values: pa.Array) -> pa.Array:
+    """One list per point of the `values`, which come in ascending order of their point's `row`."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=count))])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+
+
+def _neighbours(count: int, others: pa.Table, row: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.Array:
+    ids, values = (others.column(name).combine_chunks().take(pa.array(other)) for name in ("_id", "_v"))
+    return _by_point(count, row, pa.StructArray.from_arrays([pa.array(distance), ids, values], ["_d", "_nid", "_nv"]))
 
 
 def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str], x_col: str, y_col: str,
@@ -116,46 +130,41 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
     neighbours and take no part in the search.
     """
     keys = list(group_cols)
-    pts = (points.where(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
-           .select(*keys, F.col(id_col).alias("_id"), F.col(x_col).cast("double").alias("_x"),
-                   F.col(y_col).cast("double").alias("_y"), F.col(value_col).cast("double").alias("_v"))
-           .checkpoint())
+    pts = stored_table(points.where(F.col(x_col).isNotNull() & F.col(y_col).isNotNull()).select(
+        *keys, F.col(id_col).alias("_id"), F.col(x_col).cast("double").alias("_x"),
+        F.col(y_col).cast("double").alias("_y"), F.col(value_col).cast("double").alias("_v")), "positions")
     here = [*keys, "_x", "_y"]
-    lowest = (pts.withColumn("_r", F.row_number().over(Window.partitionBy(*here).orderBy("_id")))
-              .where(F.col("_r") <= k + 1).drop("_r").withColumn("_g", F.xxhash64(*keys) if keys else F.lit(0).cast("long")))
+    lowest = stored_table(
+        pts.withColumn("_r", F.row_number().over(Window.partitionBy(*here).orderBy("_id"))).where(F.col("_r") <= k + 1)
+        .withColumn("_g", F.xxhash64(*keys) if keys else F.lit(0).cast("long")), "lowest_ids")
 
-    stacked = (lowest.groupBy(*here).agg(F.max("_id").alias("_last"), F.sort_array(
-        F.collect_list(F.struct("_id", "_v"))).alias("_all")).where(F.size("_all") == k + 1))
+    full = lowest.where(F.col("_r") == k + 1).select(*here)
+    stacked = lowest.join(full, here, "left_semi").groupBy(*here).agg(
+        F.max("_id").alias("_last"), F.sort_array(F.collect_list(F.struct("_id", "_v"))).alias("_all"))
     same_place = (pts.join(stacked, here).where(F.col("_id") > F.col("_last"))
                   .select(*keys, "_id", F.slice("_all", 1, k)["_v"].alias("_values")))
 
     sizes = {r["_g"]: r["count"] for r in lowest.groupBy("_g").count().where(F.col("count") > CELL_POINTS).collect()}
     every = max(1, sum(sizes.values()) // SAMPLE)
-    drawn: dict[int, list[tuple[float, float]]] = {}
+    cells = {}
     if sizes:
-        for r in lowest.where(F.pmod(F.xxhash64("_id"), F.lit(every)) == 0).select("_g", "_x", "_y").toLocalIterator():
-            drawn.setdefault(r["_g"], []).append((r["_x"], r["_y"]))
-    cells = {g: Cells(np.array(drawn[g]).T, min(n / CELL_POINTS, len(drawn[g]) / SAMPLE_PER_CELL))
-             for g, n in sizes.items() if g in drawn}
+        drawn = lowest.where(F.pmod(F.xxhash64("_id"), F.lit(every)) == 0).select("_g", "_x", "_y").toArrow()
+        group, places = drawn.column("_g").to_numpy(), np.stack(_columns(drawn))
+        for g, n in sizes.items():
+            own = places[:, group == g]
+            if own.size:
+                cells[g] = Cells(own, min(n / CELL_POINTS, own.shape[1] / SAMPLE_PER_CELL))
     whole = Cells(np.zeros((2, 0)), 1)
 
-    def visit(batches, away: bool):
+    def settle(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             group, (x, y) = table.column("_g").to_numpy(), _columns(table)
-            reach = table.column("_reach").to_numpy() if away else np.full(len(x), -1.0)
-            rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            home = np.zeros(len(x), np.int32)
             for g in np.unique(group):
                 own = np.flatnonzero(group == g)
-                row, cell = cells.get(g, whole).reached(np.stack([x[own], y[own]]), reach[own])
-                rows.append(own[row])
-                found.append(cell)
-            row, cell = np.concatenate(rows), np.concatenate(found).astype(np.int32)
-            if away:
-                other = cell != table.column("_cell").to_numpy()[row]
-                row, cell = row[other], cell[other]
-                table = table.drop_columns(["_cell"])
-            yield from table.take(pa.array(row)).append_column("_cell", pa.array(cell)).to_batches()
+                home[own] = cells.get(g, whole).home(np.stack([x[own], y[own]]))
+            yield from table.append_column("_cell", pa.array(home)).to_batches()
 
     def at_home(cell: pa.Table) -> pa.Table:
         cell = cell.take(pc.sort_indices(cell, sort_keys=[("_id", "ascending")]))
@@ -164,36 +173,39 @@ def nearest_neighbour_mean(points: DataFrame, id_col: str, group_cols: list[str]
         reach = np.full(len(x), np.inf)
         full = np.flatnonzero(np.bincount(row, minlength=len(x)) == k)
         reach[full] = distance[np.searchsorted(row, full, side="right") - 1]
-        asking = cell.drop_columns(["_v"]).append_column("_reach", pa.array(reach))
-        found = _answers(asking, cell, row, other, distance)
-        # One more row per point, without a neighbour, tells how far it still has to look.
-        none = pa.table({f.name: asking.column(f.name) if f.name in asking.column_names else pa.nulls(len(x), f.type)
-                         for f in found.schema})
-        return pa.concat_tables([found, none])
+        asking, away = cells.get(cell.column("_g")[0].as_py(), whole).reached(np.stack([x, y]), reach)
+        beyond = np.flatnonzero(away != cell.column("_cell")[0].as_py())
+        beyond = beyond[np.argsort(asking[beyond], kind="stable")]
+        return (cell.drop_columns(["_v", "_cell"]).append_column("_reach", pa.array(reach))
+                .append_column("_near", _neighbours(len(x), cell, row, other, distance))
+                .append_column("_away", _by_point(len(x), asking[beyond], pa.array(away[beyond].astype(np.int32)))))
 
     def elsewhere(asking: pa.Table, cell: pa.Table) -> pa.Table:
         cell = cell.take(pc.sort_indices(cell, sort_keys=[("_id", "ascending")]))
         found = nearest(*_columns(asking), np.full(len(asking), -1), *_columns(cell), k, asking.column("_reach").to_numpy())
-        return _answers(asking, cell, *found).select([*keys, "_id", "_nid", "_nv", "_d"])
+        return asking.select([*keys, "_id"]).append_column("_near", _neighbours(len(asking), cell, *found))
 
     types = dict((f.name, f.dataType.simpleString()) for f in lowest.schema)
 
     def schema(*names: str) -> str:
-        known = types | {"_cell": "int", "_reach": "double", "_nid": types["_id"], "_nv": "double", "_d": "double"}
+        known = types | {"_cell": "int", "_reach": "double", "_away": "array<int>",
+                         "_near": f"array<struct<_d: double, _nid: {types['_id']}, _nv: double>>"}
         return ", ".join(f"`{n}` {known[n]}" for n in names)
 
     base = [*keys, "_id", "_x", "_y"]
-    homes = lowest.select(*base, "_v", "_g").mapInArrow(
-        lambda batches: visit(batches, False), schema(*base, "_v", "_g", "_cell")).checkpoint()
-    found = homes.groupBy("_g", "_cell").applyInArrow(
-        at_home, schema(*base, "_g", "_cell", "_reach", "_nid", "_nv", "_d")).checkpoint()
-    travelling = found.where("_nid is null").select(*base, "_g", "_cell", "_reach").mapInArrow(
-        lambda batches: visit(batches, True), schema(*base, "_g", "_reach", "_cell"))
-    far = (travelling.groupBy("_g", "_cell").cogroup(homes.groupBy("_g", "_cell"))
-           .applyInArrow(elsewhere, schema(*keys, "_id", "_nid", "_nv", "_d")))
-    near = (found.where("_nid is not null").select(*keys, "_id", "_nid", "_nv", "_d").unionByName(far)
-            .groupBy(*keys, "_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("_d", "_nid", "_nv"))), 1, k)["_nv"]
-                                       .alias("_values")))
+    homes = stored_table(lowest.select(*base, "_v", "_g").mapInArrow(
+        settle, schema(*base, "_v", "_g", "_cell")), "cells")
+    found = stored_table(homes.groupBy("_g", "_cell").applyInArrow(
+        at_home, schema(*base, "_g", "_reach", "_near", "_away")), "cell_neighbours")
+    # Most points have all their neighbours in their own cell and are done.
+    unsure = found.where(F.size("_away") > 0)
+    far = (unsure.select(*base, "_g", "_reach", F.explode("_away").alias("_cell")).groupBy("_g", "_cell")
+           .cogroup(homes.select("_id", "_x", "_y", "_v", "_g", "_cell").groupBy("_g", "_cell"))
+           .applyInArrow(elsewhere, schema(*keys, "_id", "_near")))
+    merged = (unsure.select(*keys, "_id", "_near").unionByName(far).groupBy(*keys, "_id")
+              .agg(F.slice(F.sort_array(F.flatten(F.collect_list("_near"))), 1, k).alias("_near")))
+    near = (found.where(F.size("_away") == 0).select(*keys, "_id", "_near").unionByName(merged)
+            .where(F.size("_near") > 0).select(*keys, "_id", F.col("_near")["_nv"].alias("_values")))
     total = F.aggregate("_values", F.lit(0.0), lambda s, v: s + F.coalesce(v, F.lit(0.0)))
     present = F.size(F.filter("_values", lambda v: v.isNotNull()))
     return near.unionByName(same_place).select(

@@ -14,7 +14,7 @@ from territoria.plans.geography import load_commune_attributes
 from territoria.plans.sales import SALES_COLUMNS, property_sales, sale_price_knn_mean
 from territoria.session import work_dir
 from territoria.sources.raw import read_raw
-from territoria.sources.sink import write_table
+from territoria.sources.sink import stored_table, write_table
 
 SMALLEST_SURFACE = 9
 NEIGHBOURS = 10
@@ -38,10 +38,11 @@ def screen_sales(sales: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     mean = means.columns[-1]
     reason = (F.when(~large, "surface")
               .when(F.col("prix_m2") > HIGHEST_RATIO * F.col(mean), "price"))
-    judged = sales.join(means, ["id_mutation", "millesime"], "left").withColumn("reason", reason)
+    judged = stored_table(sales.join(means, ["id_mutation", "millesime"], "left")
+                          .select(*SALES_COLUMNS, mean, reason.alias("reason")), "judged_sales")
     kept, rejected = os.path.join(out_dir, "kept"), os.path.join(out_dir, "rejected")
-    write_table(judged.where("reason is null").select(*SALES_COLUMNS, mean), kept)
-    write_table(judged.where("reason is not null").select(*SALES_COLUMNS, mean, "reason"), rejected)
+    write_table(judged.where("reason is null").drop("reason"), kept)
+    write_table(judged.where("reason is not null"), rejected)
     return sales.sparkSession.read.parquet(kept), sales.sparkSession.read.parquet(rejected)
 
 

@@ -40,3 +40,24 @@ def test_a_far_point_hardly_adds_visits():
     (before, count), (after, same) = visits(x, y), visits(np.append(x, 1e7), np.append(y, 1e7))
     assert count == same == 64
     assert before < 2 * len(x) and after < before + 100
+
+
+def test_home_is_the_one_cell_reached_without_moving():
+    points = np.round(np.random.default_rng(8).random((2, 3000)), 2)
+    cells = Cells(points, 100)
+    row, cell = cells.reached(points, np.full(3000, -1.0))
+    assert len(row) == 3000 and (cells.home(points)[row] == cell).all() and cells.count > 50
+
+
+def test_points_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    points = spark.range(600).selectExpr("id", "rand(1) as x", "rand(2) as y", "1.0D as v")
+    counted = points.mapInPandas(count, points.schema)
+    assert nearest_neighbour_mean(counted, "id", [], "x", "y", "v", 2, "m").count() == 600
+    assert seen.value == 600
