@@ -31,6 +31,8 @@ SAMPLE = 400
 # and the part of that cosine below which a text is rejected.
 OUTLIERS = 0.01
 REJECT_BELOW = 0.5
+# Bytes of text at a time; their n-grams take some fifty times as much memory.
+SLICE_BYTES = 1 << 18
 
 # Bytes of letters as lower case; everything else in ASCII is one separator.
 _LETTER = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
@@ -72,7 +74,7 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def run(batches):
         seen, total = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
-            for _, part in text_slices(batch.column(0), 1 << 20):
+            for _, part in text_slices(batch.column(0), SLICE_BYTES):
                 seen += (gram_counts(part) > 0).sum(axis=0)
                 total += len(part)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, FEATURES)), pa.array(np.append(total, seen))],
@@ -108,7 +110,7 @@ class LanguageModel:
         @F.pandas_udf("lang_pred string, score double, rejected boolean")
         def run(texts: pd.Series) -> pd.DataFrame:
             best, score, judged = [], [], []
-            for _, part in text_slices(pa.array(texts, pa.string(), from_pandas=True), 1 << 20):
+            for _, part in text_slices(pa.array(texts, pa.string(), from_pandas=True), SLICE_BYTES):
                 vectors = gram_vectors(part, model.idf)
                 cosines = vectors @ model.centres.T
                 judged.append(vectors.any(axis=1))
@@ -130,11 +132,17 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
              .where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
                     & _has_grams(F.col("text"))))
     idf = _inverse_frequencies(known.select("text"))
-    chosen = (known.withColumn("nth", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("nth") <= SAMPLE))
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+        return rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE).drop("nth")
+
+    # Chosen by id first, so that only the sample's texts are sorted and moved.
+    ids = first_of_each(known.select("lang", "doc_id"))
+    chosen = first_of_each(known.join(F.broadcast(ids), ["lang", "doc_id"], "left_semi"))
 
     def centres(group: pa.Table) -> pa.Table:
-        vectors = np.concatenate([gram_vectors(t, idf) for _, t in text_slices(group.column("text"), 1 << 20)])
+        vectors = np.concatenate([gram_vectors(t, idf) for _, t in text_slices(group.column("text"), SLICE_BYTES)])
         found = cluster_centres(vectors, CENTROIDS)
         least = float(np.quantile((vectors @ found.T).max(axis=1), OUTLIERS))
         return pa.table({"lang": [group.column("lang")[0].as_py()] * len(found),
