@@ -50,6 +50,8 @@ CROWDED = 48
 # Rounds in which a set is compared with one other, before the rest is compared in full.
 ROUNDS = 2
 PARITY_WORDS = 4
+# Text whose shingles a Python worker holds at once.
+SLICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,7 +105,7 @@ def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
     could be similar."""
     def run(batches):
         for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
+            for start, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 sets = shingle_sets(texts, words)
                 digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
@@ -224,7 +226,7 @@ def parity_bits(tokens: np.ndarray) -> np.ndarray:
 def _candidate_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
+            for start, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 sets = shingle_sets(texts, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(texts)), _lists(sets),

@@ -18,14 +18,16 @@ SLICE_BYTES = 4 << 20
 BROADCAST_ROWS = 1_000_000
 BATCH_ROWS = 1_500
 ROW_GROUP_BYTES = 16 << 20
+SCAN_ROWS = 512
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of `folder`.  Texts are long, so from here on the session hands fewer
-    rows at a time to Python and writes smaller row groups, each of which a task
-    holds in memory until it is full."""
+    rows at a time to Python, reads fewer at once from a file, and writes smaller
+    row groups, each of which a task holds in memory until it is full."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     spark.conf.set("parquet.block.size", ROW_GROUP_BYTES)
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", SCAN_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
