@@ -19,7 +19,8 @@ The job, in order:
    with one member of the largest component it shares an entry with, and
    connect what is similar.
 4. Compare all members of an entry that remain unconnected with each other,
-   unless a few bits of both prove them dissimilar.
+   unless their shingles found nowhere else, or a few bits of both, prove them
+   dissimilar.
 5. Every document gets the smallest id it can reach.
 
 Shingles are 64-bit hashes; set sizes and similarities are counted exactly on
@@ -49,7 +50,7 @@ PERCENT = 80
 CROWDED = 48
 # Rounds in which a set is compared with one other, before the rest is compared in full.
 ROUNDS = 2
-PARITY_WORDS = 4
+PARITY_WORDS = 16
 # Text whose shingles a Python worker holds at once.
 SLICE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -280,6 +281,12 @@ def _similar(size_a, size_b, overlap):
     return 100 * overlap >= PERCENT * (size_a + size_b - overlap)
 
 
+def _may_lack(own: str, size: str, other_size: str) -> Column:
+    """Whether a set with `own` shingles that no other set has can be similar to
+    one of `other_size`, which lacks them."""
+    return F.col(own) * (100 + PERCENT) <= 100 * F.col(size) - PERCENT * F.col(other_size)
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (`head`, `doc_id`) that are similar, as edges."""
     heads = sets.select(F.col("doc_id").alias("head"), F.col("shingles").alias("others"),
@@ -292,15 +299,17 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _open_entries(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of those entries whose sets are not all connected, with their
-    `component` and the entry's largest one, `main`."""
+    `component` and the entry's largest one, `main`.  Members with too many
+    shingles of their own to be similar to even the smallest other are left out."""
     parts = (members.select("entry", "doc_id")
              .join(light_side(labels.withColumnRenamed("node", "doc_id")), "doc_id"))
-    mains = (parts.groupBy("entry", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("head"))
-             .groupBy("entry").agg(F.count("*").alias("components"),
+    mains = (parts.groupBy("entry", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("head"),
+                                                     F.min("size").alias("least"))
+             .groupBy("entry").agg(F.count("*").alias("components"), F.min("least").alias("least"),
                                    F.max(F.struct("n", "component", "head")).alias("top"))
              .where("components > 1")
-             .select("entry", F.col("top.component").alias("main"), F.col("top.head").alias("head")))
-    return parts.join(mains, "entry")
+             .select("entry", "least", F.col("top.component").alias("main"), F.col("top.head").alias("head")))
+    return parts.join(mains, "entry").where(_may_lack("own", "size", "least")).drop("least", "size", "own")
 
 
 def _nearest_heads(entries: DataFrame) -> DataFrame:
@@ -311,17 +320,19 @@ def _nearest_heads(entries: DataFrame) -> DataFrame:
 
 def _unconnected_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of sets that share an entry but no component, except those
-    whose sizes and parity bits prove them dissimilar."""
-    bits = light_side(stored(sets.select("doc_id", "size", "parity"), "set_bits"))
+    whose sizes, own shingles and parity bits prove them dissimilar."""
+    members = light_side(stored(entries.select("doc_id").distinct(), "open_sets"))
+    bits = light_side(stored(sets.select("doc_id", "size", "own", "parity").join(members, "doc_id", "left_semi"), "set_bits"))
     rows = entries.select("entry", "doc_id", "component", "main").join(bits, "doc_id")
-    others = rows.select("entry", F.col("doc_id").alias("head"), F.col("size").alias("head_size"),
+    others = rows.select("entry", F.col("doc_id").alias("head"), F.col("size").alias("head_size"), F.col("own").alias("head_own"),
                          F.col("parity").alias("head_parity"), F.col("component").alias("other"))
     differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("head_parity")[k])) for k in range(PARITY_WORDS)),
                     F.lit(0))
     both = F.col("size") + F.col("head_size")
     return (rows.where("component <> main").join(others, "entry")
-            .where("component <> other")
+            .where("component <> other and (other = main or doc_id > head)")
             .where(_similar(F.col("size"), F.col("head_size"), F.least("size", "head_size")))
+            .where(_may_lack("own", "size", "head_size") & _may_lack("head_own", "head_size", "size"))
             .where(differing * (100 + PERCENT) <= both * (100 - PERCENT))
             .select(F.greatest("doc_id", "head").alias("doc_id"), F.least("doc_id", "head").alias("head"))
             .distinct())
@@ -335,12 +346,14 @@ def _connect(sets: DataFrame) -> DataFrame:
     comparison a member.  The few sets that then share an entry without being
     connected are compared with each other."""
     nodes = sets.select(F.col("doc_id").alias("node"))
+    owners = stored(sets.select(F.col("doc_id").alias("node"), "size", "own"), "set_sizes")
 
     entries = stored(_shared_entries(_index(sets)), "kept_entries")
     labels = connected_components(nodes, _links(_nearest_heads(entries.where("doc_id <> head")), sets))
     for last in [False] * (ROUNDS - 1) + [True]:
         labels = stored(labels, "connected_sets")
-        entries = stored(_open_entries(entries, labels), "open_entries")
+        known = labels.join(light_side(owners), "node")
+        entries = stored(_open_entries(entries, known), "open_entries")
         pairs = _unconnected_pairs(entries, sets) if last else _nearest_heads(entries.where("component <> main"))
         edges = labels.select(F.col("component").alias("src"), F.col("node").alias("dst"))
         labels = connected_components(nodes, edges.unionByName(_links(pairs, sets)))
@@ -358,7 +371,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
                  .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
                  .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own")), "own_shingles")
     sets = stored(sets.join(light_side(own), "doc_id", "left").where(_few("own", "size"))
-                  .drop("own"), "shingle_sets")
+                  .withColumn("own", F.coalesce("own", F.lit(0))), "shingle_sets")
     labels = _connect(sets)
     found = (classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
              .select("d1", "d2", F.coalesce("component", "rep").alias("class_id")))

@@ -67,6 +67,22 @@ def test_similar_documents_match_brute_force(spark):
     assert len(set(label)) < len(texts) - 20
 
 
+def test_sets_around_a_large_group_are_not_compared_with_its_members(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2 ** 62, 396).astype(np.uint64)
+    rows, entries = [], []
+    for k in range(60):
+        own = 0 if k < 40 else 30 if k < 42 else 60
+        tokens = np.concatenate([base[own:], rng.integers(0, 2 ** 62, own).astype(np.uint64)])
+        parity = ngram_join.parity_bits(tokens).view(np.int64).tolist()
+        rows.append((k, tokens.view(np.int64).tolist(), parity, len(tokens), own))
+        entries += [(entry, k, max(0, k - 39), 0, 0) for entry in range(3)]
+    sets = spark.createDataFrame(rows, "doc_id long, shingles array<long>, parity array<long>, size int, own long")
+    members = spark.createDataFrame(entries, "entry long, doc_id long, component long, main long, head long")
+    pairs = {(r.head, r.doc_id) for r in ngram_join._unconnected_pairs(members, sets).collect()}
+    assert pairs == {(a, b) for b in (40, 41) for a in range(b)}
+
+
 def test_short_near_copies_all_link(spark):
     rng, texts = random.Random(8), []
     for k in range(6000):
